@@ -1,7 +1,7 @@
 """Quick estimates over the two exports, each with a stated error bound.
 
-- approx_key_counts: HyperLogLog++ at 0.5% relative standard error (bound 2%).
-- approx_key_overlap, approx_changed_share and approx_heavy_workspaces: exact
+- approx_key_counts, approx_key_overlap, approx_changed_share and
+  approx_heavy_workspaces: exact
   work on a coordinated key sample of about four million keys (see
   :mod:`snapdiff.operators.approx`); inputs smaller than that are read in full.
 - approx_amount_delta_quantiles: a quantile sketch over all matched amounts.
@@ -17,7 +17,6 @@ from snapdiff.operators.align import align
 from snapdiff.operators.approx import (
     SAMPLE_KEYS,
     complete_keys,
-    distinct_key_estimate,
     key_overlap,
     key_sample,
     sample_rate,
@@ -39,11 +38,16 @@ def _sampled_exports(
     return key_sample(old, KEYS, rate), key_sample(new, KEYS, rate), rate
 
 
-def approx_key_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated distinct complete keys per export."""
+def approx_key_counts(spark: SparkSession, tables: str, target_keys: int = SAMPLE_KEYS) -> DataFrame:
+    """Estimated distinct complete keys per export, from a key sample of about
+    ``target_keys`` keys (standard error about 1/sqrt(target_keys), far inside 2%)."""
     old, new = exports(spark, tables)
-    parts = [complete_keys(df, KEYS).agg(distinct_key_estimate(df, KEYS).cast("double").alias("distinct_keys"))
-             .select(F.lit(side).alias("side"), "distinct_keys") for side, df in (("old", old), ("new", new))]
+    parts = []
+    for side, df in (("old", old), ("new", new)):
+        rate = sample_rate(df.count(), target_keys)
+        keys = key_sample(complete_keys(df, KEYS), KEYS, rate).select(*KEYS).distinct()
+        parts.append(keys.agg((F.count(F.lit(1)) / F.lit(rate)).cast("double").alias("distinct_keys"))
+                     .select(F.lit(side).alias("side"), "distinct_keys"))
     return parts[0].unionByName(parts[1])
 
 

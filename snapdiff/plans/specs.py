@@ -8,6 +8,7 @@ policy, a key format and where the result goes.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,30 +95,35 @@ def _safe_relative(name: str) -> bool:
     return not (name.startswith("/") or norm.startswith("..") or norm in (".", ""))
 
 
-def spec_runner(spark: SparkSession, tables: str, out_root: str | None = None) -> DataFrame:
+def spec_runner(
+    spark: SparkSession, tables: str, out_root: str | None = None, parallel_jobs: int = 4
+) -> DataFrame:
     """Validate every request, run the valid ones and write each result under its
     result name; one outcome row per request. A rejected or failing request does
     not stop the others.
 
     Requests are a small control table, so they are read to the driver and each
-    valid one runs as its own Spark job; the data itself never leaves the cluster.
+    valid one runs as its own Spark job, ``parallel_jobs`` at a time (Spark
+    schedules jobs from separate threads concurrently); the data itself never
+    leaves the cluster.
     """
     out_root = out_root or run_dir(spark, "spec_runner")
     specs = read_table(spark, tables, "compare_specs")
     checked = spec_problems(specs, _docs_columns(spark, tables), EXPORT_COLUMNS)
     requests = specs.join(checked, "spec_id").orderBy("spec_id").collect()
-    outcomes = []
-    for spec in requests:
-        if not spec["valid"]:
-            outcomes.append((spec["spec_id"], "rejected", ", ".join(spec["problems"]), None))
-            continue
-        if not _safe_relative(spec["result_name"]):
-            outcomes.append((spec["spec_id"], "rejected", "result_name must be a relative path", None))
-            continue
-        try:
-            target = posixpath.join(out_root, spec["result_name"])
-            requested_report(spark, tables, spec).write.mode("overwrite").parquet(target)
-            outcomes.append((spec["spec_id"], "ok", None, spark.read.parquet(target).count()))
-        except Exception as err:
-            outcomes.append((spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}"[:500], None))
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        outcomes = list(pool.map(lambda spec: _run_request(spark, tables, out_root, spec), requests))
     return spark.createDataFrame(outcomes, RUN_SCHEMA)
+
+
+def _run_request(spark: SparkSession, tables: str, out_root: str, spec) -> tuple:
+    if not spec["valid"]:
+        return (spec["spec_id"], "rejected", ", ".join(spec["problems"]), None)
+    if not _safe_relative(spec["result_name"]):
+        return (spec["spec_id"], "rejected", "result_name must be a relative path", None)
+    try:
+        target = posixpath.join(out_root, spec["result_name"])
+        requested_report(spark, tables, spec).write.mode("overwrite").parquet(target)
+        return (spec["spec_id"], "ok", None, spark.read.parquet(target).count())
+    except Exception as err:
+        return (spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}"[:500], None)
