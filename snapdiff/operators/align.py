@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from snapdiff.functions.columns import check_columns, col, common_type, comparable, field_types
 from snapdiff.functions.render import key_text
 from snapdiff.functions.rules import Sides
+from snapdiff.operators.skew import detect_hot_keys, salted_full_join, spread_full_join
 
 OLD, NEW = "_old", "_new"
 
@@ -85,6 +86,7 @@ def align(
     by: Sequence[str] = (),
     how: str = "full",
     null_safe_keys: bool = False,
+    skew_safe: bool = True,
 ) -> Aligned:
     """Join two snapshots on ``by + keys``.
 
@@ -93,6 +95,13 @@ def align(
     never matches, unless ``null_safe_keys`` makes null match null. Duplicate keys
     are not collapsed: m old and n new rows of one key give m x n pairs. Column
     types are reconciled first (an ``int`` meets a ``bigint`` as ``bigint``).
+
+    A full join scatters rows whose key has a null part, and with ``skew_safe``
+    first samples the keys and joins any hot key salted
+    (:mod:`snapdiff.operators.skew`). Inner, left and anti joins rely on adaptive
+    execution, which splits skewed partitions for those join types.
+    ``skew_safe=False`` skips the sampling pass where no key can be large, for
+    example when each side comes from one bounded file.
     """
     by, keys, values = tuple(by), tuple(keys), tuple(values)
     check_columns(old, new, keys, values, by)
@@ -104,7 +113,13 @@ def align(
     n = _pack(new, by, keys, values, by_types, key_types, raw_types, NEW)
     value_types = tuple(f.dataType for f in o.schema[OLD].dataType.fields)
     join_cols = [f"_b{i}" for i in range(len(by))] + [f"_k{i}" for i in range(len(keys))]
-    if not null_safe_keys:
+    if not null_safe_keys and how == "full":
+        hot = detect_hot_keys(o, n, join_cols) if skew_safe else None
+        if hot is None:
+            joined = spread_full_join(o, n, join_cols).select(*join_cols, OLD, NEW)
+        else:
+            joined = salted_full_join(o, n, join_cols, hot, OLD, NEW)
+    elif not null_safe_keys:
         joined = o.join(n, on=join_cols, how=how)
     else:
         a, b = o.alias("a"), n.alias("b")

@@ -85,7 +85,7 @@ def requested_report(spark: SparkSession, tables: str, spec) -> DataFrame:
         old, new = exports(spark, tables)
         return diff(old, new, keys, values, policy=spec["policy"], key_format=spec["key_format"])
     old, new = batch_sides(spark, tables)
-    aligned = align(old, new, keys, values, by=["batch_id"])
+    aligned = align(old, new, keys, values, by=["batch_id"], skew_safe=False)
     records = diff_records(aligned, spec["policy"], typed=spec["key_format"] == "columns")
     return layout(records, aligned, spec["key_format"])
 
