@@ -89,25 +89,28 @@ def diff_records(
     return out
 
 
-def layout(records: DataFrame, aligned: Aligned, key_format: str = "string") -> DataFrame:
+def layout(
+    records: DataFrame, aligned: Aligned, key_format: str = "string", keep: Sequence[str] = ()
+) -> DataFrame:
     """Shape records as a report.
 
     ``string``: ``[by...], type, key, column_name, old_value, new_value`` where key is
     the key values joined by ', '. ``columns``: ``[by...], keys..., column_name,
-    old_value, new_value, type`` with the keys in their own types.
+    old_value, new_value, type`` with the keys in their own types. Columns named in
+    ``keep`` (such as sort helpers) are carried along at the end.
     """
     extra = ["policy"] if "policy" in records.columns else []
     by = [F.col(i).alias(n) for i, n in zip(aligned.by_cols, aligned.by)]
     if key_format == "string":
         return records.select(
-            *by, *extra, "type", aligned.key_text().alias("key"), "column_name", "old_value", "new_value"
+            *by, *extra, "type", aligned.key_text().alias("key"), "column_name", "old_value", "new_value", *keep
         )
     if key_format == "columns":
         clash = sorted(set(aligned.keys) & {"type", "column_name", "old_value", "new_value", *extra})
         if clash:
             raise ValueError(f"key columns collide with report columns: {clash}")
         keys = [F.col(i).alias(n) for i, n in zip(aligned.key_cols, aligned.keys)]
-        return records.select(*by, *extra, *keys, "column_name", "old_value", "new_value", "type")
+        return records.select(*by, *extra, *keys, "column_name", "old_value", "new_value", "type", *keep)
     raise ValueError(f"unknown key format {key_format!r}; expected one of {', '.join(KEY_FORMATS)}")
 
 

@@ -8,8 +8,6 @@ old export and a bigint in the new one, so both sides compare as bigint.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +32,7 @@ from snapdiff.operators.diff import (
 )
 from snapdiff.operators.reshape import label_rank, unpivot_snapshot, with_ordinal
 from snapdiff.session import read_table, run_dir
+from snapdiff.sources.files import diff_views
 from snapdiff.sources.reports import write_single_csv
 
 KEYS = ["workspace_id", "doc_ref", "recipient"]
@@ -225,35 +224,12 @@ def unpivot_aligned_exports(spark: SparkSession, tables: str) -> DataFrame:
     return unpivot_pairs(align(old, new, KEYS, VALUES))
 
 
-def diff_named_views(
-    spark: SparkSession,
-    old_name: str,
-    new_name: str,
-    keys: list[str],
-    values: list[str],
-    policy: str = "row_key",
-) -> DataFrame:
-    """Compare two registered tables given by name; any name and column name works."""
-    from snapdiff.functions.columns import quote
-
-    def resolve(name: str) -> DataFrame:
-        return spark.table(".".join(quote(p) for p in _name_parts(name)))
-
-    return diff(resolve(old_name), resolve(new_name), keys, values, policy=policy)
-
-
-def _name_parts(name: str) -> list[str]:
-    """A registered temporary view is one name part, whatever characters it holds."""
-    return [name]
-
-
 def diff_registered_exports(spark: SparkSession, tables: str) -> DataFrame:
     """Register both exports as views and compare them by name, by key presence and
     differing cells."""
     old, new = exports(spark, tables)
     old.createOrReplaceTempView("docs_old")
     new.createOrReplaceTempView("docs_new")
-    return diff_named_views(spark, "docs_old", "docs_new", KEYS, VALUES, policy="row_key")
+    return diff_views(spark, "docs_old", "docs_new", KEYS, VALUES, policy="row_key")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "os"}]
