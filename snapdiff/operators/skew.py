@@ -14,7 +14,10 @@ task. Two measures keep a hot key from stalling a comparison:
   replicated to every salt), and their one-sided rows are found by anti joins
   against the few hot keys present on the other side.
 
-When no key is hot, the plan is the plain full join.
+When no key is hot, the plan is the plain full join. Inputs whose estimated size
+is below the skewed-partition threshold of adaptive execution cannot form a
+skewed partition, so they skip the sampling pass; the estimate comes from the
+optimizer's statistics and costs no job.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SAMPLE_ROWS = 1_000_000
+SAMPLE_ROWS = 4_000_000
 MIN_HITS = 100
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
@@ -61,6 +64,19 @@ def spread_full_join(old: DataFrame, new: DataFrame, cols: Sequence[str]) -> Dat
     return joined.drop("_spread")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame, without running it."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
+
+
+def skew_threshold_bytes(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = conf.strip().lower().rstrip("b")
+    return int(float(text[:-1]) * units[text[-1]]) if text and text[-1] in units else int(text)
+
+
 def detect_hot_keys(
     old: DataFrame,
     new: DataFrame,
@@ -68,8 +84,14 @@ def detect_hot_keys(
     sample_rows: int = SAMPLE_ROWS,
     min_hits: int = MIN_HITS,
     buckets: int | None = None,
+    min_bytes: int | None = None,
 ) -> HotKeys | None:
-    """Complete keys holding a large share of rows, from a sample of both sides."""
+    """Complete keys holding a large share of rows, from a sample of both sides.
+    Returns None without running anything when both inputs together are smaller
+    than ``min_bytes`` (by default the skewed-partition threshold)."""
+    floor = skew_threshold_bytes(old) if min_bytes is None else min_bytes
+    if estimated_bytes(old) + estimated_bytes(new) < floor:
+        return None
     total = old.count() + new.count()
     if total == 0:
         return None

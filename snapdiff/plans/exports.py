@@ -129,7 +129,7 @@ def report_ordered(spark: SparkSession, tables: str, out_file_dir: str | None =
     numbered = with_ordinal(staged, order)
     report = numbered.select("ordinal", "type", "key", "column_name", "old_value", "new_value")
     target = out_file_dir or run_dir(spark, "report_ordered")
-    return write_single_csv(report, target, order_by="ordinal")
+    return write_single_csv(report, target, order_by=None)
 
 
 def align_snapshots(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,6 +10,7 @@ from snapdiff.functions.rules import POLICIES
 from snapdiff.operators import skew
 from snapdiff.operators.align import Aligned, align
 from snapdiff.operators.diff import diff_records, layout
+from tests.conftest import data_dir
 
 
 def _sides(spark):
@@ -31,7 +32,8 @@ def test_salted_alignment_matches_plain_join(spark, replicate_new):
     keys, values = ["ws", "doc", "rcp"], ["status", "n"]
     plain = align(old, new, keys, values, skew_safe=False)
     found = skew.detect_hot_keys(
-        _packed(old, keys, values, "_old"), _packed(new, keys, values, "_new"), ["_k0", "_k1", "_k2"], min_hits=5
+        _packed(old, keys, values, "_old"), _packed(new, keys, values, "_new"), ["_k0", "_k1", "_k2"], min_hits=5,
+        min_bytes=0,
     )
     assert found is not None and len(found.rows) == 40
     hot = skew.HotKeys(found.rows, found.schema, 3, replicate_new)
@@ -59,6 +61,15 @@ def test_null_keys_are_scattered(spark):
     assert {r["_spread"] for r in o.where(F.col("_k2").isNotNull()).collect()} == {0}
 
 
+def test_small_inputs_skip_sampling(spark):
+    old = spark.read.parquet(f"{data_dir('sf0.01')}/docs_old.parquet")
+    new = spark.read.parquet(f"{data_dir('sf0.01')}/docs_new.parquet")
+    cols = ["workspace_id", "doc_ref", "recipient"]
+    assert skew.estimated_bytes(old) < skew.skew_threshold_bytes(old)
+    assert skew.detect_hot_keys(old, new, cols, min_hits=2) is None
+    assert skew.detect_hot_keys(old, new, cols, min_hits=2, min_bytes=0) is not None
+
+
 def test_align_with_sampling_matches_plain_join(spark):
     old, new = _sides(spark)
     keys, values = ["ws", "doc", "rcp"], ["status", "n"]
