@@ -87,6 +87,7 @@ def align(
     how: str = "full",
     null_safe_keys: bool = False,
     skew_safe: bool = True,
+    spread_nulls: bool = True,
 ) -> Aligned:
     """Join two snapshots on ``by + keys``.
 
@@ -101,7 +102,9 @@ def align(
     (:mod:`snapdiff.operators.skew`). Inner, left and anti joins rely on adaptive
     execution, which splits skewed partitions for those join types.
     ``skew_safe=False`` skips the sampling pass where no key can be large, for
-    example when each side comes from one bounded file.
+    example when each side comes from one bounded file. ``spread_nulls=False``
+    keeps the join on the key alone, so inputs already hash-partitioned on the key
+    (:func:`prepare`) are joined without another shuffle.
     """
     by, keys, values = tuple(by), tuple(keys), tuple(values)
     check_columns(old, new, keys, values, by)
@@ -115,8 +118,10 @@ def align(
     join_cols = [f"_b{i}" for i in range(len(by))] + [f"_k{i}" for i in range(len(keys))]
     if not null_safe_keys and how == "full":
         hot = detect_hot_keys(o, n, join_cols) if skew_safe else None
-        if hot is None:
+        if hot is None and spread_nulls:
             joined = spread_full_join(o, n, join_cols).select(*join_cols, OLD, NEW)
+        elif hot is None:
+            joined = o.join(n, on=join_cols, how="full")
         else:
             joined = salted_full_join(o, n, join_cols, hot, OLD, NEW)
     elif not null_safe_keys:
@@ -184,8 +189,18 @@ def rows_without_counterpart(
 
 
 def prepare(df: DataFrame, keys: Sequence[str], num_partitions: int | None = None) -> DataFrame:
-    """Hash-partition a snapshot on its key so that several comparisons against it
-    reuse one shuffle. Callers persist or checkpoint the result when they read it
-    more than once."""
-    cols = [col(k) for k in keys]
-    return df.repartition(num_partitions, *cols) if num_partitions else df.repartition(*cols)
+    """Hash-partition a snapshot on its key within one job, with a fixed partition
+    count (the session's shuffle partitions by default) so adaptive execution keeps
+    the layout for the operators that follow."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *[col(k) for k in keys])
+
+
+def bucketed_snapshot(df: DataFrame, keys: Sequence[str], table: str, path: str, buckets: int) -> DataFrame:
+    """Write a snapshot once as a table bucketed and sorted on its key, stored at
+    ``path``, and return it. Two snapshots bucketed alike on the same key join
+    without any shuffle or sort, however many comparisons read them; compare them
+    with ``spread_nulls=False`` so the join keys are exactly the bucket keys."""
+    (df.write.mode("overwrite").option("path", path).bucketBy(buckets, *keys).sortBy(*keys)
+     .saveAsTable(_q(table)))
+    return df.sparkSession.table(_q(table))

@@ -17,6 +17,7 @@ from snapdiff.operators.align import (
     added_rows,
     align,
     aligned_frame,
+    bucketed_snapshot,
     removed_rows,
     rows_without_counterpart,
 )
@@ -30,7 +31,7 @@ from snapdiff.operators.diff import (
     rows_with_differences,
     unpivot_pairs,
 )
-from snapdiff.operators.reshape import label_rank, unpivot_snapshot, with_ordinal
+from snapdiff.operators.reshape import label_rank, union_reports, unpivot_snapshot, with_ordinal
 from snapdiff.session import read_table, run_dir
 from snapdiff.sources.files import diff_views
 from snapdiff.sources.reports import write_single_csv
@@ -132,6 +133,24 @@ def report_ordered(spark: SparkSession, tables: str, out_file_dir: str | None =
     return write_single_csv(report, target, order_by=None)
 
 
+def diff_prepared(spark: SparkSession, tables: str, buckets: int | None = None) -> DataFrame:
+    """Both exports written once as tables bucketed and sorted on the key (under the
+    shared folder), then compared under the cell and row_key policies; the joins
+    read the buckets side by side, with no shuffle and no sort. The two reports
+    are unioned and tagged by policy."""
+    old, new = exports(spark, tables)
+    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = run_dir(spark, "diff_prepared")
+    tag = base.rstrip("/").rsplit("/", 1)[-1]
+    o = bucketed_snapshot(old.select(*KEYS, *VALUES), KEYS, f"snapdiff_old_{tag}", f"{base}/old", n_buckets)
+    n = bucketed_snapshot(new.select(*KEYS, *VALUES), KEYS, f"snapdiff_new_{tag}", f"{base}/new", n_buckets)
+    reports = [
+        diff(o, n, KEYS, VALUES, policy=p, skew_safe=False, spread_nulls=False).select(F.lit(p).alias("policy"), "*")
+        for p in ("cell", "row_key")
+    ]
+    return union_reports(*reports)
+
+
 def align_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """One row per matched pair and per unmatched row, each side's values in a struct
     that is null exactly when the side has no row."""

@@ -211,3 +211,13 @@ NULL_SAFE_CELL_DIFF = CELL_DIFF.replace(
     "ON o.workspace_id IS NOT DISTINCT FROM n.workspace_id AND o.doc_ref IS NOT DISTINCT FROM n.doc_ref"
     " AND o.recipient IS NOT DISTINCT FROM n.recipient",
 )
+
+CELL_AND_ROW_KEY = (
+    ALIGNED_EXPORTS
+    + """
+SELECT 'cell' AS policy, cell_type AS type, key, column_name, ov AS old_value, nv AS new_value
+FROM c WHERE cell_type IS NOT NULL
+UNION ALL
+SELECT 'row_key', row_key_type, key, column_name, ov, nv FROM c WHERE row_key_type IS NOT NULL
+"""
+)

@@ -8,6 +8,8 @@ policy, a key format and where the result goes.
 from __future__ import annotations
 
 import posixpath
+import uuid
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdiff.functions.rules import POLICIES
-from snapdiff.operators.align import align
-from snapdiff.operators.diff import KEY_FORMATS, diff, diff_records, layout
+from snapdiff.operators.align import Aligned, align
+from snapdiff.operators.diff import KEY_FORMATS, diff_records, layout
 from snapdiff.plans.csv_exports import batch_sides
 from snapdiff.plans.exports import exports
 from snapdiff.session import read_table, run_dir
@@ -78,14 +80,19 @@ def spec_validation(spark: SparkSession, tables: str) -> DataFrame:
     return spec_problems(specs, _docs_columns(spark, tables), EXPORT_COLUMNS)
 
 
-def requested_report(spark: SparkSession, tables: str, spec) -> DataFrame:
-    """The report one valid request asks for."""
+def requested_alignment(spark: SparkSession, tables: str, spec) -> Aligned:
+    """The alignment a valid request compares on."""
     keys, values = list(spec["key_columns"]), list(spec["value_columns"])
     if spec["pair_name"] == "docs":
         old, new = exports(spark, tables)
-        return diff(old, new, keys, values, policy=spec["policy"], key_format=spec["key_format"])
+        return align(old, new, keys, values)
     old, new = batch_sides(spark, tables)
-    aligned = align(old, new, keys, values, by=["batch_id"], skew_safe=False)
+    return align(old, new, keys, values, by=["batch_id"], skew_safe=False)
+
+
+def requested_report(spark: SparkSession, tables: str, spec) -> DataFrame:
+    """The report one valid request asks for."""
+    aligned = requested_alignment(spark, tables, spec)
     records = diff_records(aligned, spec["policy"], typed=spec["key_format"] == "columns")
     return layout(records, aligned, spec["key_format"])
 
@@ -102,28 +109,57 @@ def spec_runner(
     result name; one outcome row per request. A rejected or failing request does
     not stop the others.
 
-    Requests are a small control table, so they are read to the driver and each
-    valid one runs as its own Spark job, ``parallel_jobs`` at a time (Spark
-    schedules jobs from separate threads concurrently); the data itself never
-    leaves the cluster.
+    Requests are a small control table, so they are read to the driver. Valid
+    requests that compare the same columns of the same pair share one alignment;
+    the groups run as Spark jobs, ``parallel_jobs`` at a time (Spark schedules jobs
+    from separate threads concurrently); the data itself never leaves the cluster.
     """
     out_root = out_root or run_dir(spark, "spec_runner")
     specs = read_table(spark, tables, "compare_specs")
     checked = spec_problems(specs, _docs_columns(spark, tables), EXPORT_COLUMNS)
     requests = specs.join(checked, "spec_id").orderBy("spec_id").collect()
+    outcomes: dict[int, tuple] = {}
+    groups: dict[tuple, list] = defaultdict(list)
+    for spec in requests:
+        if not spec["valid"]:
+            outcomes[spec["spec_id"]] = (spec["spec_id"], "rejected", ", ".join(spec["problems"]), None)
+        elif not _safe_relative(spec["result_name"]):
+            outcomes[spec["spec_id"]] = (spec["spec_id"], "rejected", "result_name must be a relative path", None)
+        else:
+            groups[_shared_work(spec)].append(spec)
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        outcomes = list(pool.map(lambda spec: _run_request(spark, tables, out_root, spec), requests))
-    return spark.createDataFrame(outcomes, RUN_SCHEMA)
+        for done in pool.map(lambda g: _run_group(spark, tables, out_root, g), groups.values()):
+            outcomes.update({o[0]: o for o in done})
+    return spark.createDataFrame([outcomes[r["spec_id"]] for r in requests], RUN_SCHEMA)
+
+
+def _shared_work(spec) -> tuple:
+    """Requests with equal pair, columns and key format share one alignment."""
+    return (spec["pair_name"], tuple(spec["key_columns"]), tuple(spec["value_columns"]), spec["key_format"])
 
 
-def _run_request(spark: SparkSession, tables: str, out_root: str, spec) -> tuple:
-    if not spec["valid"]:
-        return (spec["spec_id"], "rejected", ", ".join(spec["problems"]), None)
-    if not _safe_relative(spec["result_name"]):
-        return (spec["spec_id"], "rejected", "result_name must be a relative path", None)
+def _run_group(spark: SparkSession, tables: str, out_root: str, specs: list) -> list[tuple]:
+    """Run requests that differ only in policy: one alignment, all their policies in
+    one generator pass, staged once by policy; each request then writes its part."""
     try:
-        target = posixpath.join(out_root, spec["result_name"])
-        requested_report(spark, tables, spec).write.mode("overwrite").parquet(target)
-        return (spec["spec_id"], "ok", None, spark.read.parquet(target).count())
+        aligned = requested_alignment(spark, tables, specs[0])
+        fmt = specs[0]["key_format"]
+        policies = sorted({s["policy"] for s in specs})
+        if len(policies) == 1:
+            staged = diff_records(aligned, policies[0], typed=fmt == "columns").withColumn("policy", F.lit(policies[0]))
+        else:
+            staged = diff_records(aligned, policies, typed=fmt == "columns")
+        staging = posixpath.join(out_root, "_staging", uuid.uuid4().hex)
+        staged.write.partitionBy("policy").parquet(staging)
     except Exception as err:
-        return (spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}"[:500], None)
+        return [(s["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}"[:500], None) for s in specs]
+    results = []
+    for spec in specs:
+        try:
+            part = spark.read.parquet(staging).where(F.col("policy") == spec["policy"]).drop("policy")
+            target = posixpath.join(out_root, spec["result_name"])
+            layout(part, aligned, fmt).write.mode("overwrite").parquet(target)
+            results.append((spec["spec_id"], "ok", None, spark.read.parquet(target).count()))
+        except Exception as err:
+            results.append((spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}"[:500], None))
+    return results

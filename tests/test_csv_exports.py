@@ -195,3 +195,52 @@ def test_reconciliation_matches_cell_report(spark, scratch_dir):
     folder = data_dir("sf0.1")
     got = Counter(tuple(r) for r in csv_exports.batch_reconcile_resume(spark, folder).collect())
     assert got == Counter(_brute_cell_report(folder))
+
+
+def _reader_records(folder):
+    """The delivered files as Spark's CSV reader takes them: columns by header name,
+    a short record padded with nulls, extra fields dropped, empty fields null."""
+    rows = []
+    for f in _bodies(folder):
+        recs = reference_split(f["body"])
+        header = recs[0][2]
+        for _, _, vals, _ in recs[1:]:
+            vals = (vals + [None] * len(header))[: len(header)]
+            rec = dict(zip(header, vals))
+            rows.append((f["batch_id"], f["side"], rec))
+    return rows
+
+
+def test_file_reader_diff_against_python(spark):
+    from snapdiff.plans import delivered_files
+
+    folder = data_dir("sf0.1")
+    sides = defaultdict(lambda: ([], []))
+    for batch, side, rec in _reader_records(folder):
+        sides[batch][0 if side == "old" else 1].append(rec)
+    keys, values = ["workspace_id", "doc_ref", "recipient"], ["status", "amount", "page_count", "title"]
+    expected = []
+    for batch, (old, new) in sides.items():
+        ni = defaultdict(list)
+        for r in new:
+            ni[tuple(r[c] for c in keys)].append(r)
+        oi = defaultdict(list)
+        for r in old:
+            oi[tuple(r[c] for c in keys)].append(r)
+        pairs = []
+        for o in old:
+            k = tuple(o[c] for c in keys)
+            for n in (ni.get(k, [None]) if None not in k else [None]):
+                pairs.append((o, n))
+        pairs += [(None, n) for n in new if None in tuple(n[c] for c in keys) or tuple(n[c] for c in keys) not in oi]
+        for o, n in pairs:
+            row = o or n
+            key = ", ".join(str(row[c]) for c in keys if row[c] is not None)
+            for c in values:
+                a, b = (o[c] if o else None), (n[c] if n else None)
+                t = ("New" if a is None and b is not None else "Missed" if b is None and a is not None
+                     else "Changed" if a is not None and a != b else None)
+                if t:
+                    expected.append((batch, t, key, c, a, b))
+    got = [tuple(r) for r in delivered_files.csv_diff_text(spark, folder).collect()]
+    assert Counter(got) == Counter(expected)

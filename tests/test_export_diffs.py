@@ -36,3 +36,9 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
+
+
+def test_prepared_comparison(spark):
+    folder = data_dir("sf0.01")
+    assert_same(rows_of_spark(exports.diff_prepared(spark, folder)),
+                rows_of_duck(duck(folder), exports_sql.CELL_AND_ROW_KEY))
