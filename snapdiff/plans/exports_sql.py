@@ -221,3 +221,15 @@ UNION ALL
 SELECT 'row_key', row_key_type, key, column_name, ov, nv FROM c WHERE row_key_type IS NOT NULL
 """
 )
+
+ORDERED_ROW_VALUE_REPORT = (
+    ALIGNED_EXPORTS
+    + """
+SELECT ROW_NUMBER() OVER (
+         ORDER BY CASE row_value_type WHEN 'New' THEN 0 WHEN 'Missed' THEN 1 ELSE 2 END,
+                  workspace_id NULLS FIRST, doc_ref NULLS FIRST, recipient NULLS FIRST, pos,
+                  ov NULLS FIRST, nv NULLS FIRST) AS ordinal,
+       row_value_type AS type, key, column_name, ov AS old_value, nv AS new_value
+FROM c WHERE row_value_type IS NOT NULL
+"""
+)

@@ -42,3 +42,18 @@ def test_prepared_comparison(spark):
     folder = data_dir("sf0.01")
     assert_same(rows_of_spark(exports.diff_prepared(spark, folder)),
                 rows_of_duck(duck(folder), exports_sql.CELL_AND_ROW_KEY))
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_ordered_report_numbering_and_file(spark, scale, scratch_dir):
+    import csv
+    import glob
+
+    folder = data_dir(scale)
+    report = exports.report_ordered(spark, folder, scratch_dir)
+    assert_same(rows_of_spark(report), rows_of_duck(duck(folder), exports_sql.ORDERED_ROW_VALUE_REPORT))
+    (path,) = glob.glob(f"{scratch_dir}/*.csv")
+    with open(path, encoding="utf-8", newline="") as fh:
+        rows = list(csv.reader(fh))
+    assert rows[0] == ["ordinal", "type", "key", "column_name", "old_value", "new_value"]
+    assert [int(r[0]) for r in rows[1:]] == list(range(1, len(rows)))
