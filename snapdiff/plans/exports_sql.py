@@ -233,3 +233,24 @@ SELECT ROW_NUMBER() OVER (
 FROM c WHERE row_value_type IS NOT NULL
 """
 )
+
+ALIGNED_PAIRS = (
+    ALIGNED_EXPORTS
+    + """
+SELECT workspace_id, doc_ref, recipient,
+  CASE WHEN has_old THEN {'status': o_status, 'amount': o_amount, 'page_count': o_page_count, 'title': o_title}
+  END AS old,
+  CASE WHEN has_new THEN {'status': n_status, 'amount': n_amount, 'page_count': n_page_count, 'title': n_title}
+  END AS new
+FROM f
+"""
+)
+
+OLD_ROWS_WITH_MATCHES = """
+SELECT o.workspace_id, o.doc_ref, o.recipient,
+  {'status': o.status, 'amount': o.amount, 'page_count': CAST(o.page_count AS BIGINT), 'title': o.title} AS old,
+  CASE WHEN n.doc_ref IS NOT NULL
+       THEN {'status': n.status, 'amount': n.amount, 'page_count': n.page_count, 'title': n.title} END AS new
+FROM docs_old o LEFT JOIN docs_new n
+  ON o.workspace_id = n.workspace_id AND o.doc_ref = n.doc_ref AND o.recipient = n.recipient
+"""

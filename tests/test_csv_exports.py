@@ -10,6 +10,7 @@ import pytest
 
 from snapdiff.plans import csv_exports
 from snapdiff.sources.csv_bodies import split_csv_text
+from tests import model
 from tests.conftest import data_dir
 
 COLUMNS = ["workspace_id", "doc_ref", "recipient", "status", "amount", "page_count", "updated_at", "title"]
@@ -244,3 +245,142 @@ def test_file_reader_diff_against_python(spark):
                     expected.append((batch, t, key, c, a, b))
     got = [tuple(r) for r in delivered_files.csv_diff_text(spark, folder).collect()]
     assert Counter(got) == Counter(expected)
+
+
+
+def _policy_expectation(folder, policy):
+    keys, values = ["workspace_id", "doc_ref", "recipient"], ["status", "amount", "page_count", "title"]
+    out = []
+    for batch, (old, new) in _sides(folder).items():
+        for o, n in model.pairs(old, new, keys):
+            row = o or n
+            for label, c, a, b in model.labels(policy, o, n, values):
+                out.append((batch, label, row["workspace_id"], row["doc_ref"], row["recipient"], c, a, b))
+    return Counter(out)
+
+
+@pytest.mark.parametrize("job,policy", [
+    (csv_exports.csv_row_key_report, "row_key"),
+    (csv_exports.csv_full_listing_report, "full_listing"),
+    (csv_exports.csv_row_context_report, "row_context"),
+    (csv_exports.csv_whole_row_report, "whole_row"),
+])
+def test_text_policy_reports_against_python(spark, scratch_dir, job, policy):
+    folder = data_dir("sf0.1")
+    got = Counter(tuple(r) for r in job(spark, folder, os.path.join(scratch_dir, policy)).collect())
+    assert got == _policy_expectation(folder, policy)
+    assert sum(got.values()) > 0
+
+
+def _number(text, kind):
+    if text is None or text == "NA":
+        return None
+    try:
+        return int(text) if kind == "int" else float(text)
+    except ValueError:
+        return None
+
+
+def test_row_value_report_compares_numbers(spark, scratch_dir):
+    folder = data_dir("sf0.1")
+    keys, values = ["workspace_id", "doc_ref", "recipient"], ["status", "amount", "page_count", "title"]
+    expected = []
+    for batch, (old, new) in _sides(folder).items():
+        def typed(rows):
+            out = []
+            for r in rows:
+                t = {c: (None if r[c] == "NA" else r[c]) for c in r}
+                t["amount"], t["page_count"] = _number(r["amount"], "float"), _number(r["page_count"], "int")
+                out.append(t)
+            return out
+        for o, n in model.pairs(typed(old), typed(new), keys):
+            row = o or n
+            for label, c, a, b in model.labels("row_value", o, n, values):
+                expected.append((batch, label, model.key_text(row, keys), c,
+                                 None if a is None else str(a), None if b is None else str(b)))
+    got = [tuple(r) for r in csv_exports.csv_row_value_report(spark, folder, os.path.join(scratch_dir, "rv")).collect()]
+
+    def comparable(rec):
+        batch, label, key, c, a, b = rec
+        if c in ("amount", "page_count"):
+            a = None if a is None else float(a)
+            b = None if b is None else float(b)
+        return (batch, label, key, c, a, b)
+
+    assert Counter(map(comparable, got)) == Counter(map(comparable, expected))
+
+
+def _typed_expected(folder):
+    import datetime
+    import re
+
+    good, _ = _expected_records(folder)
+    out = []
+    for rec in good:
+        head, vals = rec[:4], dict(zip(COLUMNS, rec[4:]))
+        vals = {c: (None if v == "NA" else v) for c, v in vals.items()}
+        parsed = dict(vals)
+        ok = True
+        for c, kind in (("workspace_id", "int"), ("amount", "float"), ("page_count", "int")):
+            if vals[c] is not None:
+                parsed[c] = _number(vals[c], kind)
+                ok &= parsed[c] is not None
+        if vals["updated_at"] is not None:
+            text = vals["updated_at"]
+            try:
+                if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text):
+                    raise ValueError(text)
+                parsed["updated_at"] = datetime.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                ok = False
+        if ok:
+            out.append((*head, *[parsed[c] for c in COLUMNS]))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_inferred_records_against_python(spark, scale):
+    folder = data_dir(scale)
+    got = [tuple(r) for r in csv_exports.csv_export_inferred(spark, folder).collect()]
+    assert Counter(got) == Counter(_typed_expected(folder))
+
+
+def test_typed_amount_report_against_python(spark, scratch_dir):
+    folder = data_dir("sf0.1")
+    keys = ["workspace_id", "doc_ref", "recipient"]
+    sides = defaultdict(lambda: ([], []))
+    for rec in _typed_expected(folder):
+        sides[rec[1]][0 if rec[2] == "old" else 1].append(dict(zip(COLUMNS, rec[4:])))
+    expected = []
+    for batch, (old, new) in sides.items():
+        for o, n in model.pairs(old, new, keys):
+            row = o or n
+            for label, c, a, b in model.labels("cell", o, n, ["amount"]):
+                expected.append((batch, row["workspace_id"], row["doc_ref"], row["recipient"], c, a, b, label))
+    got = [tuple(r) for r in csv_exports.typed_cell_report(spark, folder, os.path.join(scratch_dir, "t")).collect()]
+    assert Counter(got) == Counter(expected)
+
+
+def test_files_against_the_new_export(spark):
+    folder = data_dir("sf0.1")
+    table = pq.read_table(f"{folder}/docs_new.parquet").to_pylist()
+    index = defaultdict(list)
+    for r in table:
+        index[(str(r["workspace_id"]), r["doc_ref"], r["recipient"])].append(r)
+    good, _ = _expected_records(folder)
+    expected = []
+    for rec in good:
+        if rec[2] != "new":
+            continue
+        vals = {c: (None if v == "NA" else v) for c, v in zip(COLUMNS, rec[4:])}
+        key = (vals["workspace_id"], vals["doc_ref"], vals["recipient"])
+        matches = index.get(key, []) if None not in key else []
+        if not matches:
+            expected.append((rec[0], rec[3], None, None, None))
+        for row in matches:
+            for c in ("status", "amount", "page_count", "title"):
+                tv = None if row[c] is None else str(row[c])
+                if vals[c] != tv:
+                    expected.append((rec[0], rec[3], c, vals[c], tv))
+    got = [tuple(r) for r in csv_exports.csv_export_vs_table(spark, folder).collect()]
+    assert Counter(got) == Counter(expected)

@@ -28,6 +28,8 @@ CASES = [
     (exports.rows_removed, exports_sql.ROWS_REMOVED),
     (exports.rows_without_counterpart_report, exports_sql.ROWS_WITHOUT_COUNTERPART),
     (exports.diff_registered_exports, exports_sql.ROW_KEY_DIFF),
+    (exports.align_snapshots, exports_sql.ALIGNED_PAIRS),
+    (exports.align_left, exports_sql.OLD_ROWS_WITH_MATCHES),
 ]
 
 
@@ -57,3 +59,25 @@ def test_ordered_report_numbering_and_file(spark, scale, scratch_dir):
         rows = list(csv.reader(fh))
     assert rows[0] == ["ordinal", "type", "key", "column_name", "old_value", "new_value"]
     assert [int(r[0]) for r in rows[1:]] == list(range(1, len(rows)))
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_all_shared_columns_against_python(spark, scale):
+    import pyarrow.parquet as pq
+    from collections import Counter
+
+    from tests import model
+
+    folder = data_dir(scale)
+    old = pq.read_table(f"{folder}/docs_old.parquet").to_pylist()
+    new = pq.read_table(f"{folder}/docs_new.parquet").to_pylist()
+    keys = ["workspace_id", "doc_ref", "recipient"]
+    shared = [c for c in old[0] if c in new[0] and c not in keys]
+    expected = Counter()
+    for o, n in model.pairs(old, new, keys):
+        row = o or n
+        for label, c, a, b in model.labels("cell", o, n, shared):
+            expected[(label, model.key_text(row, keys), c, a is None, b is None)] += 1
+    got = Counter((r["type"], r["key"], r["column_name"], r["old_value"] is None, r["new_value"] is None)
+                  for r in exports.diff_all_shared_columns(spark, folder).collect())
+    assert got == expected
