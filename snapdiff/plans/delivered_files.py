@@ -22,7 +22,6 @@ from snapdiff.operators.diff import diff
 from snapdiff.plans.csv_exports import KEYS, VALUES, delivered_files
 from snapdiff.session import run_dir
 from snapdiff.sources.csv_bodies import BOM
-from snapdiff.sources.files import read_snapshot
 
 
 def write_delivered_files(spark: SparkSession, tables: str, root: str) -> int:
