@@ -88,6 +88,7 @@ def align(
     null_safe_keys: bool = False,
     skew_safe: bool = True,
     spread_nulls: bool = True,
+    check_unique: bool = False,
 ) -> Aligned:
     """Join two snapshots on ``by + keys``.
 
@@ -104,10 +105,16 @@ def align(
     ``skew_safe=False`` skips the sampling pass where no key can be large, for
     example when each side comes from one bounded file. ``spread_nulls=False``
     keeps the join on the key alone, so inputs already hash-partitioned on the key
-    (:func:`prepare`) are joined without another shuffle.
+    (:func:`prepare`) are joined without another shuffle. ``check_unique`` first
+    verifies that no complete key repeats on either side and raises if one does.
     """
     by, keys, values = tuple(by), tuple(keys), tuple(values)
     check_columns(old, new, keys, values, by)
+    if check_unique:
+        for side, df in (("old", old), ("new", new)):
+            repeated = first_repeated_key(df, [*by, *keys])
+            if repeated is not None:
+                raise ValueError(f"key {repeated} occurs more than once on the {side} side")
     ot, nt = field_types(old), field_types(new)
     by_types = tuple(common_type(ot[c], nt[c]) for c in by)
     key_types = tuple(common_type(ot[c], nt[c]) for c in keys)
@@ -137,6 +144,15 @@ def align(
     return Aligned(joined, by, keys, values, by_types, key_types, value_types)
 
 
+def first_repeated_key(df: DataFrame, keys: Sequence[str]) -> tuple | None:
+    """One complete key held by more than one row, or None. A grouped count that
+    combines map-side; only a single key ever reaches the driver."""
+    counted = df.where(reduce(lambda a, b: a & b, [col(k).isNotNull() for k in keys])).groupBy(
+        *[col(k) for k in keys]).count()
+    found = counted.where(F.col("count") > 1).limit(1).collect()
+    return tuple(found[0])[: len(keys)] if found else None
+
+
 def aligned_frame(aligned: Aligned, old_name: str = "old", new_name: str = "new") -> DataFrame:
     """The aligned pair with its original key names and one struct per side."""
     return aligned.df.select(

@@ -126,20 +126,21 @@ def diff(
     null_safe_keys: bool = False,
     skew_safe: bool = True,
     spread_nulls: bool = True,
+    check_unique: bool = False,
 ) -> DataFrame:
     """Compare two snapshots and return their differences in long form.
 
     ``policy`` is one of cell, row_value, row_key, row_context, full_listing,
     whole_row (see :mod:`snapdiff.functions.rules`). ``by`` lists partition columns
     (such as a batch id) that must be equal for rows to pair and that lead the
-    output without being part of the rendered key. ``skew_safe`` and
-    ``spread_nulls`` are passed to :func:`snapdiff.operators.align.align`.
+    output without being part of the rendered key. ``skew_safe``, ``spread_nulls``
+    and ``check_unique`` are passed to :func:`snapdiff.operators.align.align`.
     """
     check_policy(policy)
     if key_format not in KEY_FORMATS:
         raise ValueError(f"unknown key format {key_format!r}; expected one of {', '.join(KEY_FORMATS)}")
     aligned = align(old, new, keys, values, by=by, null_safe_keys=null_safe_keys, skew_safe=skew_safe,
-                    spread_nulls=spread_nulls)
+                    spread_nulls=spread_nulls, check_unique=check_unique)
     return layout(diff_records(aligned, policy, typed=key_format == "columns"), aligned, key_format)
 
 

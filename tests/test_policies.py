@@ -263,3 +263,13 @@ def test_wide_float_rendering_is_finite(spark):
     new = spark.createDataFrame([(1, 2.5e-3)], "k INT, f DOUBLE")
     (r,) = diff(old, new, ["k"], ["f"]).collect()
     assert math.isclose(float(r["old_value"]), 1e7) and math.isclose(float(r["new_value"]), 2.5e-3)
+
+
+def test_check_unique_reports_a_repeated_key(spark):
+    df = spark.createDataFrame([("a", "b", "c", 1, 2), ("a", "b", "c", 1, 3), ("x", "y", None, 1, 1),
+                                ("x", "y", None, 1, 1)], C_SCHEMA)
+    ok = spark.createDataFrame([("a", "b", "c", 1, 2)], C_SCHEMA)
+    with pytest.raises(ValueError, match="old side"):
+        diff(df, ok, KEYS, VALUES, check_unique=True)
+    assert diff(ok, ok, KEYS, VALUES, check_unique=True).count() == 0
+    assert diff(df, ok, KEYS, VALUES).count() > 0
