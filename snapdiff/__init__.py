@@ -12,6 +12,7 @@ from snapdiff.operators.align import (
     added_rows,
     align,
     aligned_frame,
+    bucketed_snapshot,
     prepare,
     removed_rows,
     rows_without_counterpart,
@@ -34,6 +35,7 @@ __all__ = [
     "added_rows",
     "align",
     "aligned_frame",
+    "bucketed_snapshot",
     "changed_rows",
     "column_status",
     "diff",
