@@ -146,7 +146,7 @@ def align(
 
 def first_repeated_key(df: DataFrame, keys: Sequence[str]) -> tuple | None:
     """One complete key held by more than one row, or None. A grouped count that
-    combines map-side; only a single key ever reaches the driver."""
+    combines map-side; only a single key ever reaches the Spark driver."""
     counted = df.where(reduce(lambda a, b: a & b, [col(k).isNotNull() for k in keys])).groupBy(
         *[col(k) for k in keys]).count()
     found = counted.where(F.col("count") > 1).limit(1).collect()

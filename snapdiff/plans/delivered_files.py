@@ -27,7 +27,7 @@ from snapdiff.sources.csv_bodies import BOM
 def write_delivered_files(spark: SparkSession, tables: str, root: str) -> int:
     """Write every delivered file as ``root/variant=<i>/side=<s>/batch_id=<b>/part-*``
     and return the number of header variants. The list of distinct header lines is
-    all that reaches the driver."""
+    all that reaches the Spark driver."""
     files = delivered_files(spark, tables)
     body = F.regexp_replace(F.col("body"), f"^{BOM}", "")
     header = F.regexp_replace(F.substring_index(body, "\n", 1), "\r$", "")

@@ -103,13 +103,13 @@ def _safe_relative(name: str) -> bool:
 
 
 def spec_runner(
-    spark: SparkSession, tables: str, out_root: str | None = None, parallel_jobs: int = 4
+    spark: SparkSession, tables: str, out_root: str | None = None, parallel_jobs: int = 8
 ) -> DataFrame:
     """Validate every request, run the valid ones and write each result under its
     result name; one outcome row per request. A rejected or failing request does
     not stop the others.
 
-    Requests are a small control table, so they are read to the driver. Valid
+    Requests are a small control table, so they are read to the Spark driver. Valid
     requests that compare the same columns of the same pair share one alignment;
     the groups run as Spark jobs, ``parallel_jobs`` at a time (Spark schedules jobs
     from separate threads concurrently); the data itself never leaves the cluster.
