@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from snapdiff.plans import csv_exports
 from snapdiff.sources.csv_bodies import split_csv_text
@@ -168,9 +169,10 @@ def test_cell_report_against_python(spark, scale, scratch_dir):
     target = os.path.join(scratch_dir, "cell_report")
     got = [tuple(r) for r in csv_exports.csv_cell_report(spark, folder, target).collect()]
     assert Counter(got) == Counter(_brute_cell_report(folder))
-    files = sorted(glob.glob(f"{target}/batch_id=*/*.txt"))
+    files = sorted(glob.glob(f"{target}/batch_id=*/part-*"))
     batches = {f["batch_id"] for f in _bodies(folder)}
     assert len(files) == len(batches)
+    assert {os.path.basename(os.path.dirname(f)) for f in files} == {f"batch_id={b}" for b in batches}
     for path in files:
         with open(path, encoding="utf-8") as fh:
             assert fh.readline().rstrip("\n") == "type,key,column_name,old_value,new_value"
@@ -384,3 +386,37 @@ def test_files_against_the_new_export(spark):
                     expected.append((rec[0], rec[3], c, vals[c], tv))
     got = [tuple(r) for r in csv_exports.csv_export_vs_table(spark, folder).collect()]
     assert Counter(got) == Counter(expected)
+
+
+def test_groups_without_records_get_a_header_only_file(spark, scratch_dir):
+    from snapdiff.sources.reports import write_csv_per_group
+
+    report = spark.createDataFrame([(1, "New", "a, b"), (1, "Missed", "c"), (3, "Changed", 'say "x"\nnext')],
+                                   "batch_id BIGINT, type STRING, key STRING")
+    groups = spark.createDataFrame([(1,), (2,), (3,)], "batch_id BIGINT")
+    target = os.path.join(scratch_dir, "per_group")
+    back = write_csv_per_group(report, "batch_id", groups, target, [F.col("key")])
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, report.collect()))
+    (empty,) = glob.glob(f"{target}/batch_id=2/part-*")
+    with open(empty, encoding="utf-8") as fh:
+        assert fh.read() == "type,key\n"
+    (first,) = glob.glob(f"{target}/batch_id=1/part-*")
+    with open(first, encoding="utf-8") as fh:
+        assert fh.read() == 'type,key\nNew,"a, b"\nMissed,c\n'
+
+
+def test_row_value_files_are_ordered_by_label(spark, scratch_dir):
+    import csv as pycsv
+
+    folder = data_dir("sf0.1")
+    target = os.path.join(scratch_dir, "ordered")
+    csv_exports.csv_row_value_report(spark, folder, target)
+    rank = {"New": 0, "Missed": 1, "Changed": 2}
+    files = glob.glob(f"{target}/batch_id=*/part-*")
+    assert files
+    for path in files:
+        with open(path, encoding="utf-8", newline="") as fh:
+            rows = list(pycsv.reader(fh))
+        assert rows[0] == ["type", "key", "column_name", "old_value", "new_value"]
+        ranks = [rank[r[0]] for r in rows[1:]]
+        assert ranks == sorted(ranks)
