@@ -78,3 +78,26 @@ def test_align_with_sampling_matches_plain_join(spark):
     for policy in POLICIES:
         assert Counter(map(tuple, layout(diff_records(a, policy), a).collect())) == Counter(
             map(tuple, layout(diff_records(b, policy), b).collect()))
+
+
+def test_align_detects_and_salts_a_hot_key_by_itself(spark):
+    # Made-up rows: key 5/HOT holds 300 old and 150 new rows, far above the rest.
+    old = [(5, "HOT", "r", f"s{i % 7}", i) for i in range(300)] + [(k, "C", "r", "a", k) for k in range(50)]
+    new = [(5, "HOT", "r", f"s{i % 5}", i) for i in range(150)] + [(k, "C", "r", "b", k) for k in range(25, 80)]
+    schema = "ws long, doc string, rcp string, status string, n int"
+    o, n = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
+    keys, values = ["ws", "doc", "rcp"], ["status", "n"]
+    key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1KB")
+    try:
+        salted = align(o, n, keys, values)
+    finally:
+        spark.conf.set(key, before)
+    plan = salted.df._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+    plain = align(o, n, keys, values, skew_safe=False)
+    for policy in POLICIES:
+        a = Counter(map(tuple, layout(diff_records(salted, policy), salted).collect()))
+        b = Counter(map(tuple, layout(diff_records(plain, policy), plain).collect()))
+        assert a == b, policy
