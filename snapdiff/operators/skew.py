@@ -7,9 +7,11 @@ task. Two measures keep a hot key from stalling a comparison:
 - Rows whose key has a null part can never pair. They get a spread value in the
   join key, so a pile of identical null keys is scattered instead of gathered.
 - Hot keys are found from a Bernoulli sample of about ``SAMPLE_ROWS`` key values
-  (key columns only, no shuffle). A key seen at least ``MIN_HITS`` times is hot,
-  so at most ``2 * SAMPLE_ROWS / MIN_HITS`` keys come back; that bound is what
-  makes broadcasting them safe. Cold keys take the plain full join. Hot keys pair
+  (key columns only; the fraction comes from the optimizer's row estimate, so only
+  the sample is computed). A key holding ``MIN_HITS / SAMPLE_ROWS`` of the drawn
+  sample (and at least ``MIN_HITS`` rows of it) is hot, so at most
+  ``SAMPLE_ROWS / MIN_HITS`` keys come back whatever the sample size; that bound
+  is what makes broadcasting them safe. Cold keys take the plain full join. Hot keys pair
   in a salted inner join (one side spread over ``buckets`` salts, the other
   replicated to every salt), and their one-sided rows are found by anti joins
   against the few hot keys present on the other side.
@@ -27,6 +29,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,7 @@ MIN_HITS = 100
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
 NULL_SPREAD = 1024
+UNKNOWN_SIZE = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -70,6 +74,23 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(size) if isinstance(size, int) else int(size.toString())
 
 
+def estimated_rows(df: DataFrame) -> int:
+    """Rows implied by the optimizer's size estimate and the schema's row width; a
+    file scan's estimate comes from file sizes, so no job runs. Inputs of unknown
+    size (built from local data) are counted. Only the sampling fraction depends on
+    it, and a wrong guess changes the sample size, not the result of the comparison."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    counted = stats.rowCount()
+    if counted.isDefined():
+        value = counted.get()
+        return int(value) if isinstance(value, int) else int(value.toString())
+    size = estimated_bytes(df)
+    if size >= UNKNOWN_SIZE:
+        return df.count()
+    width = max(1, int(df._jdf.schema().defaultSize()))
+    return max(1, size // width)
+
+
 def skew_threshold_bytes(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
     units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
@@ -92,10 +113,8 @@ def detect_hot_keys(
     floor = skew_threshold_bytes(old) if min_bytes is None else min_bytes
     if estimated_bytes(old) + estimated_bytes(new) < floor:
         return None
-    total = old.count() + new.count()
-    if total == 0:
-        return None
-    fraction = min(1.0, sample_rows / total)
+    total = estimated_rows(old) + estimated_rows(new)
+    fraction = min(1.0, sample_rows / max(total, 1))
     complete = ~_any_null(cols)
 
     def sampled(df: DataFrame, side: str) -> DataFrame:
@@ -103,10 +122,17 @@ def detect_hot_keys(
         keys = keys if fraction >= 1.0 else keys.sample(withReplacement=False, fraction=fraction, seed=17)
         return keys.withColumn("_o", F.lit(1 if side == "old" else 0)).withColumn("_n", F.lit(0 if side == "old" else 1))
 
-    counts = sampled(old, "old").unionByName(sampled(new, "new")).groupBy(*cols).agg(
-        F.sum("_o").alias("_o"), F.sum("_n").alias("_n")
-    )
-    hot = counts.where((F.col("_o") + F.col("_n")) >= min_hits).collect()
+    sample = sampled(old, "old").unionByName(sampled(new, "new")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # A key is hot when it holds min_hits / sample_rows of the sample actually
+        # drawn, so at most sample_rows / min_hits keys qualify however far the row
+        # estimate was off: the bound that makes broadcasting them safe.
+        drawn = sample.count()
+        threshold = max(min_hits, math.ceil(drawn * min_hits / sample_rows))
+        counts = sample.groupBy(*cols).agg(F.sum("_o").alias("_o"), F.sum("_n").alias("_n"))
+        hot = counts.where((F.col("_o") + F.col("_n")) >= threshold).collect()
+    finally:
+        sample.unpersist()
     if not hot:
         return None
     largest = max(r["_o"] + r["_n"] for r in hot) / fraction
