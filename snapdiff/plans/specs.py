@@ -133,6 +133,16 @@ def spec_runner(
     return spark.createDataFrame([outcomes[r["spec_id"]] for r in requests], RUN_SCHEMA)
 
 
+def _run_request(spark: SparkSession, tables: str, out_root: str, spec) -> tuple:
+    """Run one request on its own and write its result."""
+    try:
+        target = posixpath.join(out_root, spec["result_name"])
+        requested_report(spark, tables, spec).write.mode("overwrite").parquet(target)
+        return (spec["spec_id"], "ok", None, spark.read.parquet(target).count())
+    except Exception as err:
+        return (spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}"[:500], None)
+
+
 def _shared_work(spec) -> tuple:
     """Requests with equal pair, columns and key format share one alignment."""
     return (spec["pair_name"], tuple(spec["key_columns"]), tuple(spec["value_columns"]), spec["key_format"])
@@ -141,6 +151,8 @@ def _shared_work(spec) -> tuple:
 def _run_group(spark: SparkSession, tables: str, out_root: str, specs: list) -> list[tuple]:
     """Run requests that differ only in policy: one alignment, all their policies in
     one generator pass, staged once by policy; each request then writes its part."""
+    if len(specs) == 1:
+        return [_run_request(spark, tables, out_root, specs[0])]
     try:
         aligned = requested_alignment(spark, tables, specs[0])
         fmt = specs[0]["key_format"]
