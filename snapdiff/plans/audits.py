@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snapdiff.functions.columns import col
 from snapdiff.functions.rules import Sides
+from snapdiff.functions.text import text_fold
 from snapdiff.operators.align import align, removed_rows, added_rows
 from snapdiff.operators.audit import (
     cell_counts_by,
@@ -108,12 +105,6 @@ def status_transition_matrix(spark: SparkSession, tables: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("pairs"))
 
 
-@F.pandas_udf(T.StringType())
-def text_fold(s: pd.Series) -> pd.Series:
-    """NFC normal form, white space removed at both ends, full Unicode case folding."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().casefold())
-
-
 def cosmetic_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Changed status or title cells that differ only in case, surrounding white space
     or Unicode normal form. The folding runs only on cells that already differ."""

@@ -20,9 +20,11 @@ characters precede it. The scan is a few vectorised numpy passes over the file.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
@@ -108,6 +110,11 @@ class SplitCsvRecords:
             yield record_no, raw, picked, problem
 
 
+# Ship this module's code with the table function, so Python workers do not need
+# the package installed to run it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def csv_records(files: DataFrame, body: str, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """All records of the CSV texts in column ``body``: the ``carry`` columns of the
     file, ``record_no``, ``raw``, ``problem`` (null for good records) and one text
