@@ -420,3 +420,12 @@ def test_row_value_files_are_ordered_by_label(spark, scratch_dir):
         assert rows[0] == ["type", "key", "column_name", "old_value", "new_value"]
         ranks = [rank[r[0]] for r in rows[1:]]
         assert ranks == sorted(ranks)
+
+
+def test_quarantine_writes_clean_and_bad_tables(spark, scratch_dir):
+    folder = data_dir("sf0.1")
+    clean, bad = f"{scratch_dir}/clean", f"{scratch_dir}/bad"
+    quarantined = csv_exports.csv_export_quarantine(spark, folder, clean, bad)
+    good, expected_bad = _expected_records(folder)
+    assert spark.read.parquet(clean).count() == len(good)
+    assert spark.read.parquet(bad).count() == quarantined.count() == len(expected_bad)

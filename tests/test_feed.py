@@ -46,3 +46,16 @@ def test_rejected_events_are_quarantined(spark):
     reasons = {r["reason"] for r in rejected.collect()}
     assert reasons <= {"unknown_op", "null_key"}
     assert reasons
+
+
+def test_merge_writes_state_and_quarantine_tables(spark, scratch_dir):
+    folder = data_dir("odd")
+    state_path, quarantine_path = f"{scratch_dir}/state", f"{scratch_dir}/quarantine"
+    state = feed.cdc_merge_current_state(spark, folder, state_path, quarantine_path)
+    first = state.count()
+    assert spark.read.parquet(state_path).count() == first > 0
+    rejected = spark.read.parquet(quarantine_path)
+    assert rejected.count() > 0
+    assert {r["reason"] for r in rejected.select("reason").distinct().collect()} <= {"unknown_op", "null_key"}
+    again = feed.cdc_merge_current_state(spark, folder, state_path, quarantine_path)
+    assert again.count() == first
