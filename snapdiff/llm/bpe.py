@@ -32,7 +32,7 @@ from snapdiff.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Encoded parts of texts that a worker remembers, up to twice as many.
-MEMO = 300_000
+MEMO = 100_000
 #: Texts handled at once.
 TEXTS = 500
 
@@ -59,9 +59,6 @@ class WordEncoder:
         self.made = {a + b: rank for rank, (a, b) in enumerate(self.pairs)}
         self.endings = {t[k:] for t in self.ids for k in range(len(t.removesuffix(self.suffix)))}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = np.array([""] * (max([*self.ids.values(), *self.special.values()]) + 1), dtype=object)
-        for token, number in {**self.ids, **self.special}.items():
-            self.names[number] = token
         self.splits = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_alphabet()
@@ -146,9 +143,14 @@ class WordEncoder:
         self.recent.update({p: tuple(i for w in found for i in words[w]) for p, found in parts.items()})
         return [np.fromiter(chain.from_iterable(map(self.recent.__getitem__, text)), np.int32) for text in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens' strings with blanks between them, special tokens and word ends included."""
-        return " ".join(self.names[ids])
+
+def token_names(definition: str) -> np.ndarray:
+    """The string of every token id, special tokens included."""
+    spec = json.loads(definition)
+    names = {**spec["model"]["vocab"], **{t["content"]: t["id"] for t in spec["added_tokens"]}}
+    table = np.full(max(names.values()) + 1, "", dtype=object)
+    table[list(names.values())] = list(names)
+    return table
 
 
 @cache
@@ -173,15 +175,15 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_c
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
-    """``tokens`` with the text that each array of ids stands for in ``text_col``; null or
-    no ids give an empty text."""
-    shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
+    """``tokens`` with the text that each array of ids stands for in ``text_col``: the tokens'
+    strings with blanks between them, as the vocabulary defines no other decoder. Null or no
+    ids give an empty text."""
+    shared = tokens.sparkSession.sparkContext.broadcast(token_names(vocabulary))
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(shared.value)
         for arrays in batches:
-            yield pd.Series(["" if ids is None else encoder.decode(np.asarray(ids, np.int64)) for ids in arrays],
+            yield pd.Series(["" if ids is None else " ".join(shared.value[np.asarray(ids, np.int64)]) for ids in arrays],
                             dtype=object)
 
     return tokens.withColumn(text_col, text(F.col(ids_col)))
