@@ -17,16 +17,17 @@ import json
 import os
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapdiff.session import read_table
 
@@ -158,20 +159,32 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _with_column(df: DataFrame, name: str, kind: T.DataType, source: str, compute: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``df`` with column ``name`` computed from ``source``, ``TEXTS`` rows at a time."""
+    df = df.drop(name)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(source)
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                yield pa.RecordBatch.from_arrays([*part.columns, compute(part.column(at))], [*batch.schema.names, name])
+
+    return df.mapInArrow(extend, T.StructType([*df.schema, T.StructField(name, kind)]))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in ``ids_col`` (array of int). A null
     or empty text has no tokens. ``vocabulary`` is the content of the vocabulary file.
-    Another column named like ``ids_col`` is replaced; rows and their order stay."""
+    Another column named like ``ids_col`` is replaced; the others stay as they are."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(shared.value)
-        for texts in batches:
-            encoded = [e for at in range(0, len(texts), TEXTS) for e in encoder.encode(texts.iloc[at:at + TEXTS])]
-            yield pd.Series(encoded, dtype=object)
+    def ids(texts: pa.Array) -> pa.Array:
+        encoded = _encoder(shared.value).encode(texts.to_pylist())
+        ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded), pa.int32()))
 
-    return docs.withColumn(ids_col, ids(F.col(text_col)))
+    return _with_column(docs, ids_col, T.ArrayType(T.IntegerType()), text_col, ids)
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -180,13 +193,11 @@ def decode_tokens(tokens: DataFrame, vocabulary: str, ids_col: str = "token_ids"
     ids give an empty text."""
     shared = tokens.sparkSession.sparkContext.broadcast(token_names(vocabulary))
 
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for arrays in batches:
-            yield pd.Series(["" if ids is None else " ".join(shared.value[np.asarray(ids, np.int64)]) for ids in arrays],
-                            dtype=object)
+    def text(arrays: pa.Array) -> pa.Array:
+        return pa.array([" ".join(shared.value[ids.values.to_numpy()]) if ids.is_valid and len(ids) else "" for ids in arrays],
+                        pa.string())
 
-    return tokens.withColumn(text_col, text(F.col(ids_col)))
+    return _with_column(tokens, text_col, T.StringType(), ids_col, text)
 
 
 def load_vocabulary(folder: str | None = None) -> str:
