@@ -33,7 +33,7 @@ from snapdiff.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Encoded parts of texts that a worker remembers, up to twice as many.
-MEMO = 100_000
+MEMO = 250_000
 #: Texts handled at once.
 TEXTS = 500
 
