@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY_SEPARATOR = ", "
+#: Nested values keep null fields and microseconds, so that unequal values differ as text.
+JSON_TEXT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def as_text(c: Column, dt: T.DataType) -> Column:
@@ -17,7 +20,7 @@ def as_text(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.StringType):
         return c
     if isinstance(dt, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(c)
+        return F.to_json(c, JSON_TEXT)
     return c.cast("string")
 
 

@@ -129,21 +129,21 @@ def _loose(c):
 
 def near_miss_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Removed and added rows of the same document whose recipients differ only in
-    case or surrounding white space. The loose recipient is part of the join key,
-    so no document's rows are paired all against all."""
+    case or surrounding white space. Repeated rows are merged before the join, and the
+    loose recipient is part of its key, so repeats do not multiply."""
     old, new = exports(spark, tables)
     gone = removed_rows(old, new, KEYS).where(F.col("recipient").isNotNull()).select(
         "workspace_id", "doc_ref", F.col("recipient").alias("old_recipient"),
         _loose(F.col("recipient")).alias("_loose"),
-    )
+    ).distinct()
     came = added_rows(old, new, KEYS).where(F.col("recipient").isNotNull()).select(
         "workspace_id", "doc_ref", F.col("recipient").alias("new_recipient"),
         _loose(F.col("recipient")).alias("_loose"),
-    )
+    ).distinct()
     pairs = gone.join(came, ["workspace_id", "doc_ref", "_loose"]).where(
         F.col("old_recipient") != F.col("new_recipient")
     )
-    return pairs.select("workspace_id", "doc_ref", "old_recipient", "new_recipient").distinct()
+    return pairs.select("workspace_id", "doc_ref", "old_recipient", "new_recipient")
 
 
 def silent_changes(spark: SparkSession, tables: str) -> DataFrame:

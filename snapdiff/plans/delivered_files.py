@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import common_type
 from snapdiff.operators.diff import diff
-from snapdiff.plans.csv_exports import KEYS, VALUES, delivered_files
+from snapdiff.plans.csv_exports import EXPORT_COLUMNS, KEYS, VALUES, delivered_files
 from snapdiff.session import run_dir
 from snapdiff.sources.csv_bodies import BOM
 
@@ -42,6 +42,8 @@ def write_delivered_files(spark: SparkSession, tables: str, root: str) -> int:
 
 def read_delivered_files(spark: SparkSession, root: str, variants: int, infer: bool) -> DataFrame:
     """All written files as one table with ``side`` and ``batch_id`` from the folders."""
+    if not variants:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in EXPORT_COLUMNS) + ", side string, batch_id int")
     parts = []
     for i in range(variants):
         folder = f"{root}/variant={i}"

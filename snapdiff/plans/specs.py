@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,9 +98,16 @@ def requested_report(spark: SparkSession, tables: str, spec) -> DataFrame:
     return layout(records, aligned, spec["key_format"])
 
 
-def _safe_relative(name: str) -> bool:
-    norm = posixpath.normpath(name)
-    return not (name.startswith("/") or norm.startswith("..") or norm in (".", ""))
+def result_folders(specs: Sequence[Row], out_root: str) -> dict[int, str]:
+    """Where each request's result goes: the folder of its name under ``out_root``. Parts
+    of a name that would lead elsewhere (a leading slash, ``.``, ``..``, empty) are
+    escaped, and requests that share a name get a folder each below it."""
+    def escaped(part: str) -> str:
+        return part.replace(".", "%2E") if part.strip(".") == "" and part else part or "%2F"
+
+    named = {s["spec_id"]: posixpath.join(out_root, *map(escaped, s["result_name"].split("/"))) for s in specs}
+    uses = Counter(named.values())
+    return {k: f"{p}/spec_id={k}" if uses[p] > 1 else p for k, p in named.items()}
 
 
 def spec_runner(
@@ -123,24 +131,22 @@ def spec_runner(
     for spec in requests:
         if not spec["valid"]:
             outcomes[spec["spec_id"]] = (spec["spec_id"], "rejected", ", ".join(spec["problems"]), None)
-        elif not _safe_relative(spec["result_name"]):
-            outcomes[spec["spec_id"]] = (spec["spec_id"], "rejected", "result_name must be a relative path", None)
         else:
             groups[_shared_work(spec)].append(spec)
+    folders = result_folders([s for group in groups.values() for s in group], out_root)
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        for done in pool.map(lambda g: _run_group(spark, tables, out_root, g), groups.values()):
+        for done in pool.map(lambda g: _run_group(spark, tables, out_root, folders, g), groups.values()):
             outcomes.update({o[0]: o for o in done})
     return spark.createDataFrame([outcomes[r["spec_id"]] for r in requests], RUN_SCHEMA)
 
 
-def _run_request(spark: SparkSession, tables: str, out_root: str, spec) -> tuple:
+def _run_request(spark: SparkSession, tables: str, target: str, spec) -> tuple:
     """Run one request on its own and write its result."""
     try:
-        target = posixpath.join(out_root, spec["result_name"])
         requested_report(spark, tables, spec).write.mode("overwrite").parquet(target)
         return (spec["spec_id"], "ok", None, spark.read.parquet(target).count())
     except Exception as err:
-        return (spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}"[:500], None)
+        return (spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}", None)
 
 
 def _shared_work(spec) -> tuple:
@@ -148,11 +154,11 @@ def _shared_work(spec) -> tuple:
     return (spec["pair_name"], tuple(spec["key_columns"]), tuple(spec["value_columns"]), spec["key_format"])
 
 
-def _run_group(spark: SparkSession, tables: str, out_root: str, specs: list) -> list[tuple]:
+def _run_group(spark: SparkSession, tables: str, out_root: str, folders: dict[int, str], specs: list) -> list[tuple]:
     """Run requests that differ only in policy: one alignment, all their policies in
     one generator pass, staged once by policy; each request then writes its part."""
     if len(specs) == 1:
-        return [_run_request(spark, tables, out_root, specs[0])]
+        return [_run_request(spark, tables, folders[specs[0]["spec_id"]], specs[0])]
     try:
         aligned = requested_alignment(spark, tables, specs[0])
         fmt = specs[0]["key_format"]
@@ -164,14 +170,14 @@ def _run_group(spark: SparkSession, tables: str, out_root: str, specs: list) ->
         staging = posixpath.join(out_root, "_staging", uuid.uuid4().hex)
         staged.write.partitionBy("policy").parquet(staging)
     except Exception as err:
-        return [(s["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}"[:500], None) for s in specs]
+        return [(s["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}", None) for s in specs]
     results = []
     for spec in specs:
         try:
             part = spark.read.parquet(staging).where(F.col("policy") == spec["policy"]).drop("policy")
-            target = posixpath.join(out_root, spec["result_name"])
+            target = folders[spec["spec_id"]]
             layout(part, aligned, fmt).write.mode("overwrite").parquet(target)
             results.append((spec["spec_id"], "ok", None, spark.read.parquet(target).count()))
         except Exception as err:
-            results.append((spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}"[:500], None))
+            results.append((spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}", None))
     return results

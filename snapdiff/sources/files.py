@@ -20,7 +20,7 @@ from snapdiff.operators.diff import KEY_FORMATS, diff, diff_records, layout
 from snapdiff.operators.reshape import label_rank
 from snapdiff.sources.reports import write_csv_folder, write_single_csv
 
-CSV_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+CSV_READ = {"header": "true", "quote": '"', "escape": '"', "enforceSchema": "false"}
 
 
 def read_snapshot(
@@ -30,11 +30,14 @@ def read_snapshot(
     infer: bool = False,
     schema: T.StructType | str | None = None,
     null_value: str = "",
+    multi_line: bool = False,
 ) -> DataFrame:
     """A headed CSV file or folder: all text unless ``infer`` or ``schema`` is given.
     With a schema the header is checked against it by name, so a reordered header
-    is reported instead of silently swapping columns."""
-    reader = spark.read.options(**CSV_READ).option("nullValue", null_value)
+    is reported instead of silently swapping columns. A large file is read by many
+    tasks; ``multi_line`` lets quoted fields hold line breaks, but then one task reads
+    each file."""
+    reader = spark.read.options(**CSV_READ).option("nullValue", null_value).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -53,6 +56,7 @@ def diff_files(
     key_format: str = "string",
     infer: bool = False,
     schema: T.StructType | str | None = None,
+    multi_line: bool = False,
     result_path: str | None = None,
     single_file: bool = False,
 ) -> DataFrame:
@@ -60,8 +64,8 @@ def diff_files(
     headed CSV folder, or with ``single_file`` as one headed file ordered New,
     Missed, Changed, then by key parts, then by the column's position; the report is
     returned as read back from the files."""
-    old = read_snapshot(spark, old_path, infer=infer, schema=schema)
-    new = read_snapshot(spark, new_path, infer=infer, schema=schema)
+    old = read_snapshot(spark, old_path, infer=infer, schema=schema, multi_line=multi_line)
+    new = read_snapshot(spark, new_path, infer=infer, schema=schema, multi_line=multi_line)
     if key_format not in KEY_FORMATS:
         raise ValueError(f"unknown key format {key_format!r}")
     if not result_path:
@@ -88,7 +92,12 @@ def diff_views(
     policy: str = "row_key",
     key_format: str = "string",
 ) -> DataFrame:
-    """Compare two registered tables or views given by name; a name with dots,
-    spaces or reserved words is taken whole."""
-    return diff(spark.table(quote(old_name)), spark.table(quote(new_name)), keys, values,
-                policy=policy, key_format=key_format)
+    """Compare two registered tables or views given by name. A name with dots, spaces or
+    reserved words is taken whole if there is such a table, else its dots part catalog,
+    schema and table."""
+    return diff(_named(spark, old_name), _named(spark, new_name), keys, values, policy=policy, key_format=key_format)
+
+
+def _named(spark: SparkSession, name: str) -> DataFrame:
+    whole = quote(name)
+    return spark.table(whole if "." not in name or spark.catalog.tableExists(whole) else name)

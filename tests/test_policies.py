@@ -235,12 +235,12 @@ def test_text_reading_keeps_leading_zeros_and_round_trips(spark, scratch_dir):
     path = os.path.join(scratch_dir, "odd.csv")
     # Made-up rows with doubled quotes, embedded newlines and surrounding spaces.
     _write(path, 'id,v\n007," padded "\n008,"say ""hi"""\n009,"two\nlines"\n010,\n')
-    df = read_snapshot(spark, path)
+    df = read_snapshot(spark, path, multi_line=True)
     assert [tuple(r) for r in df.orderBy("id").collect()] == [
         ("007", " padded "), ("008", 'say "hi"'), ("009", "two\nlines"), ("010", None)]
     empty = df.where(F.lit(False))
     out = os.path.join(scratch_dir, "rt")
-    back = diff_files(spark, path, path, ["id"], ["v"], result_path=out)
+    back = diff_files(spark, path, path, ["id"], ["v"], multi_line=True, result_path=out)
     assert back.count() == 0
     aligned = align(empty, df, ["id"], ["v"])
     written = layout(diff_records(aligned, "row_key"), aligned)
@@ -249,6 +249,40 @@ def test_text_reading_keeps_leading_zeros_and_round_trips(spark, scratch_dir):
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, written.collect()))
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "large.csv")
+    _write(path, "id,v\n" + "".join(f"{k},value {k}\n" for k in range(200_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+    try:
+        df = read_snapshot(spark, path)
+        assert df.select(F.spark_partition_id()).distinct().count() > 3 and df.count() == 200_000
+        assert diff_files(spark, path, path, ["id"], ["v"]).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_tables_in_a_schema_and_names_with_dots(spark):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS sales_of_the_test")
+    spark.createDataFrame([(1, 2)], "k INT, v INT").write.mode("overwrite").saveAsTable("sales_of_the_test.old")
+    spark.createDataFrame([(1, 3)], "k INT, v INT").createOrReplaceTempView("`a.new`")
+    try:
+        assert [tuple(r) for r in diff_views(spark, "sales_of_the_test.old", "a.new", ["k"], ["v"]).collect()] == [
+            ("Changed", "1", "v", "2", "3")]
+    finally:
+        spark.sql("DROP SCHEMA sales_of_the_test CASCADE")
+
+
+def test_nested_values_differ_as_text(spark):
+    schema = "k INT, s STRUCT<at: TIMESTAMP_NTZ, n: STRING>"
+    old = spark.sql("SELECT 1 k, named_struct('at', TIMESTAMP_NTZ'2026-01-01 00:00:00.000001', 'n', CAST(NULL AS STRING)) s")
+    new = spark.sql("SELECT 1 k, named_struct('at', TIMESTAMP_NTZ'2026-01-01 00:00:00.000002', 'n', CAST(NULL AS STRING)) s")
+    assert old.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+    row = diff(old, new, ["k"], ["s"]).first()
+    assert row["old_value"] == '{"at":"2026-01-01T00:00:00.000001","n":null}'
+    assert row["new_value"] == '{"at":"2026-01-01T00:00:00.000002","n":null}'
+
+
 def test_null_safe_keys_pair_null_parts(spark):
     schema = "a STRING, b STRING, v INT"
     old = spark.createDataFrame([("x", None, 1)], schema)

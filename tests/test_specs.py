@@ -41,3 +41,10 @@ def test_runner_outcomes(spark, scratch_dir):
     for r in standard:
         expected = con.execute(f"SELECT COUNT(*) FROM ({POLICY_SQL[r['policy']]})").fetchall()[0][0]
         assert outcomes[r["spec_id"]]["records"] == expected, r["policy"]
+
+
+def test_result_names_stay_under_the_root_and_apart():
+    names = ["a/b", "/etc", "../up", "same", "same"]
+    folders = specs.result_folders([{"spec_id": k, "result_name": n} for k, n in enumerate(names)], "/root-of-test")
+    assert folders == {0: "/root-of-test/a/b", 1: "/root-of-test/%2F/etc", 2: "/root-of-test/%2E%2E/up",
+                       3: "/root-of-test/same/spec_id=3", 4: "/root-of-test/same/spec_id=4"}
