@@ -98,7 +98,7 @@ def align(
     are not collapsed: m old and n new rows of one key give m x n pairs. Column
     types are reconciled first (an ``int`` meets a ``bigint`` as ``bigint``).
 
-    A full join scatters rows whose key has a null part, and with ``skew_safe``
+    A full join scatters rows whose key can match nothing, and with ``skew_safe``
     first samples the keys and joins any hot key salted
     (:mod:`snapdiff.operators.skew`). Inner, left and anti joins rely on adaptive
     execution, which splits skewed partitions for those join types.
@@ -123,14 +123,19 @@ def align(
     n = _pack(new, by, keys, values, by_types, key_types, raw_types, NEW)
     value_types = tuple(f.dataType for f in o.schema[OLD].dataType.fields)
     join_cols = [f"_b{i}" for i in range(len(by))] + [f"_k{i}" for i in range(len(keys))]
-    if not null_safe_keys and how == "full":
-        hot = detect_hot_keys(o, n, join_cols) if skew_safe else None
-        if hot is None and spread_nulls:
-            joined = spread_full_join(o, n, join_cols).select(*join_cols, OLD, NEW)
-        elif hot is None:
-            joined = o.join(n, on=join_cols, how="full")
+    if how == "full":
+        # Fields of equal structs may both be null, so a key in one struct matches null-safely.
+        on = ["_key"] if null_safe_keys else join_cols
+        if null_safe_keys:
+            o, n = (df.select(F.struct(*join_cols).alias("_key"), side) for df, side in ((o, OLD), (n, NEW)))
+        hot = detect_hot_keys(o, n, on) if skew_safe else None
+        if hot is not None:
+            joined = salted_full_join(o, n, on, hot, OLD, NEW)
+        elif spread_nulls and not null_safe_keys:
+            joined = spread_full_join(o, n, on)
         else:
-            joined = salted_full_join(o, n, join_cols, hot, OLD, NEW)
+            joined = o.join(n, on=on, how="full")
+        joined = joined.select(*["_key.*" if null_safe_keys else c for c in on], OLD, NEW)
     elif not null_safe_keys:
         joined = o.join(n, on=join_cols, how=how)
     else:

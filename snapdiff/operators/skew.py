@@ -11,15 +11,16 @@ task. Two measures keep a hot key from stalling a comparison:
   the sample is computed). A key holding ``MIN_HITS / SAMPLE_ROWS`` of the drawn
   sample (and at least ``MIN_HITS`` rows of it) is hot, so at most
   ``SAMPLE_ROWS / MIN_HITS`` keys come back whatever the sample size; that bound
-  is what makes broadcasting them safe. Cold keys take the plain full join. Hot keys pair
-  in a salted inner join (one side spread over ``buckets`` salts, the other
-  replicated to every salt), and their one-sided rows are found by anti joins
-  against the few hot keys present on the other side.
-
-When no key is hot, the plan is the plain full join. Inputs whose estimated size
-is below the skewed-partition threshold of adaptive execution cannot form a
-skewed partition, so they skip the sampling pass; the estimate comes from the
-optimizer's statistics and costs no job.
+  is what makes broadcasting them safe. For each hot key the side with more rows is
+  spread over salts and the other side is copied to every salt.
+
+All rows then meet in one full join on key and salt, each side read once. A copied row
+that finds no partner has met an empty salt: its key was sampled on the spread side, so it
+pairs elsewhere, and the unmatched copy is dropped.
+
+Inputs whose estimated size is below the skewed-partition threshold of adaptive
+execution cannot form a skewed partition, so they skip the sampling pass; the estimate
+comes from the optimizer's statistics and costs no job.
 """
 
 from __future__ import annotations
@@ -30,26 +31,24 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SAMPLE_ROWS = 4_000_000
 MIN_HITS = 100
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
+ROWS_PER_SALT = 1_000_000
 NULL_SPREAD = 1024
 UNKNOWN_SIZE = 1 << 62
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot key values, the number of salt buckets, and which side is replicated."""
+    """Hot keys: per key its values, the number of salts, and whether the old side is the
+    one spread over them (the new side is then copied)."""
 
     rows: list[tuple]
     schema: T.StructType
-    buckets: int
-    replicate_new: bool
 
 
 def _any_null(cols: Sequence[str]) -> Column:
@@ -104,7 +103,7 @@ def detect_hot_keys(
     cols: Sequence[str],
     sample_rows: int = SAMPLE_ROWS,
     min_hits: int = MIN_HITS,
-    buckets: int | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
     min_bytes: int | None = None,
 ) -> HotKeys | None:
     """Complete keys holding a large share of rows, from a sample of both sides.
@@ -135,11 +134,23 @@ def detect_hot_keys(
         sample.unpersist()
     if not hot:
         return None
-    largest = max(r["_o"] + r["_n"] for r in hot) / fraction
-    chosen = buckets or max(2, min(MAX_BUCKETS, math.ceil(largest / ROWS_PER_BUCKET)))
-    replicate_new = sum(r["_n"] for r in hot) <= sum(r["_o"] for r in hot)
-    schema = T.StructType([old.schema[c] for c in cols])
-    return HotKeys([tuple(r[c] for c in cols) for r in hot], schema, chosen, replicate_new)
+    schema = T.StructType([*[old.schema[c] for c in cols], T.StructField("_salts", T.IntegerType()),
+                           T.StructField("_old_spread", T.BooleanType())])
+
+    def salts(r: Row) -> int:
+        return max(2, math.ceil(max(r["_o"], r["_n"]) / fraction / rows_per_salt))
+
+    return HotKeys([(*[r[c] for c in cols], salts(r), r["_o"] >= r["_n"]) for r in hot], schema)
+
+
+def _salted(df: DataFrame, cols: Sequence[str], hot_keys: DataFrame, spread: Column, copied: str) -> DataFrame:
+    """``df`` with ``_salt``, and ``copied`` true for rows that every salt of their key gets."""
+    marked = with_null_spread(df, cols).join(F.broadcast(hot_keys), list(cols), "left").withColumn(
+        copied, F.coalesce(~spread, F.lit(False))).withColumn("_at", F.monotonically_increasing_id())
+    one = F.coalesce(F.pmod("_at", "_salts").cast("int"), F.col("_spread"))
+    every = F.sequence(F.lit(0), F.col("_salts") - 1)
+    salts = F.when(F.col(copied), every).otherwise(F.array(one))
+    return marked.withColumn("_salt", F.explode(salts)).drop("_salts", "_old_spread", "_spread", "_at")
 
 
 def salted_full_join(
@@ -147,24 +158,9 @@ def salted_full_join(
 ) -> DataFrame:
     """Full outer join on ``cols`` where the keys in ``hot`` are joined salted.
     ``old_side`` and ``new_side`` name the struct column each side carries."""
-    spark = old.sparkSession
-    hot_keys = F.broadcast(spark.createDataFrame(hot.rows, hot.schema))
-    cold = spread_full_join(old.join(hot_keys, list(cols), "left_anti"), new.join(hot_keys, list(cols), "left_anti"),
-                            cols)
-    old_hot = old.join(hot_keys, list(cols), "left_semi")
-    new_hot = new.join(hot_keys, list(cols), "left_semi")
-    spread, copied = (old_hot, new_hot) if hot.replicate_new else (new_hot, old_hot)
-    salted = spread.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(hot.buckets)).cast("int"))
-    replicated = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(hot.buckets - 1))))
-    pairs = salted.join(replicated, [*cols, "_salt"], "inner").drop("_salt")
-    # The distinct hot keys of one side number at most len(hot.rows): a proven bound.
-    old_keys = F.broadcast(old_hot.select(*cols).distinct())
-    new_keys = F.broadcast(new_hot.select(*cols).distinct())
-    old_only = old_hot.join(new_keys, list(cols), "left_anti").withColumn(
-        new_side, F.lit(None).cast(new.schema[new_side].dataType)
-    )
-    new_only = new_hot.join(old_keys, list(cols), "left_anti").withColumn(
-        old_side, F.lit(None).cast(old.schema[old_side].dataType)
-    )
-    order = [*cols, old_side, new_side]
-    return reduce(lambda a, b: a.unionByName(b), [d.select(*order) for d in (cold, pairs, old_only, new_only)])
+    hot_keys = old.sparkSession.createDataFrame(hot.rows, hot.schema)
+    joined = _salted(old, cols, hot_keys, F.col("_old_spread"), "_old_copied").join(
+        _salted(new, cols, hot_keys, ~F.col("_old_spread"), "_new_copied"), [*cols, "_salt"], "full")
+    # The marks are null where their side has no row.
+    unmet = (F.col("_old_copied") & F.col("_new_copied").isNull()) | (F.col("_new_copied") & F.col("_old_copied").isNull())
+    return joined.where(~F.coalesce(unmet, F.lit(False))).select(*cols, old_side, new_side)

@@ -26,8 +26,8 @@ def _sides(spark):
     return spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
 
 
-@pytest.mark.parametrize("replicate_new", [True, False])
-def test_salted_alignment_matches_plain_join(spark, replicate_new):
+@pytest.mark.parametrize("old_spread", [True, False, None])
+def test_salted_alignment_matches_plain_join(spark, old_spread):
     old, new = _sides(spark)
     keys, values = ["ws", "doc", "rcp"], ["status", "n"]
     plain = align(old, new, keys, values, skew_safe=False)
@@ -36,7 +36,9 @@ def test_salted_alignment_matches_plain_join(spark, replicate_new):
         min_bytes=0,
     )
     assert found is not None and len(found.rows) == 40
-    hot = skew.HotKeys(found.rows, found.schema, 3, replicate_new)
+    # More salts than most keys have rows, so that some stay empty.
+    both = [r for r in found.rows if old_spread is None or r[2] != "only old"]
+    hot = skew.HotKeys([(*r[:3], 7, r[4] if old_spread is None else old_spread) for r in found.rows], found.schema)
     o = _packed(old, keys, values, "_old")
     n = _packed(new, keys, values, "_new")
     salted = skew.salted_full_join(o, n, ["_k0", "_k1", "_k2"], hot, "_old", "_new")
@@ -101,3 +103,36 @@ def test_align_detects_and_salts_a_hot_key_by_itself(spark):
         a = Counter(map(tuple, layout(diff_records(salted, policy), salted).collect()))
         b = Counter(map(tuple, layout(diff_records(plain, policy), plain).collect()))
         assert a == b, policy
+
+
+def test_keys_hot_on_different_sides_meet_in_one_join(spark):
+    # Made-up rows: one key is hot in old, one in new, one only in old and one only in new.
+    old = [("a", k) for k in range(500)] + [("b", k) for k in range(3)] + [("c", k) for k in range(90)] + [("e", 1), (None, 2)]
+    new = [("a", k) for k in range(2)] + [("b", k) for k in range(400)] + [("d", k) for k in range(80)] + [("f", 1), (None, 3)]
+    o, n = (spark.createDataFrame(rows, "k string, v long").select(F.col("k").alias("_k0"), F.struct("v").alias(side))
+            for rows, side in ((old, "_old"), (new, "_new")))
+    hot = skew.detect_hot_keys(o, n, ["_k0"], min_hits=50, rows_per_salt=50, min_bytes=0)
+    assert {r[0]: r[1:] for r in hot.rows} == {"a": (10, True), "b": (8, False), "c": (2, True), "d": (2, False)}
+    salted = skew.salted_full_join(o, n, ["_k0"], hot, "_old", "_new")
+    plain = o.join(n, "_k0", "full")
+    assert Counter(map(str, salted.collect())) == Counter(map(str, plain.collect()))
+    plan = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join FullOuter") == 1 and plan.count("Join ") == 3  # two with the broadcast hot keys
+
+
+def test_hot_null_safe_keys_are_salted(spark):
+    # Made-up rows: a key with a null part is hot on both sides and matches itself.
+    old = [(1, None, k) for k in range(300)] + [(None, None, 0), (2, "x", 0)]
+    new = [(1, None, k) for k in range(20)] + [(None, None, 1), (3, "x", 0)]
+    o, n = (spark.createDataFrame(rows, "a long, b string, v long") for rows in (old, new))
+    key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1KB")
+    try:
+        salted = align(o, n, ["a", "b"], ["v"], null_safe_keys=True).df
+    finally:
+        spark.conf.set(key, before)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    expected = [(1, None, (x,), (y,)) for x in range(300) for y in range(20)]
+    expected += [(None, None, (0,), (1,)), (2, "x", (0,), None), (3, "x", None, (0,))]
+    assert Counter(map(tuple, salted.collect())) == Counter(expected)
