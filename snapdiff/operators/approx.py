@@ -1,12 +1,9 @@
-"""Estimates for large comparisons: sketches and coordinated key sampling.
-
-Key sampling keeps a row when a hash of its key falls below the sampling rate.
-The same hash is used on both snapshots, so a sampled key keeps all its rows on
-both sides: pairs, added and removed keys are classified exactly inside the
-sample, and counts scale back by the rate. The rate is chosen from a row count so
-that a fixed number of keys (not a fixed fraction) is drawn; standard errors then
-stay near 1/sqrt(sample) whatever the data size, and small inputs are read in
-full.
+"""Estimates of distinct keys in large snapshots, from theta sketches.
+
+Keys are split by a hash over ``PARTS`` sketches, so that they are merged in parallel and
+their estimates add up. Only sketches are shuffled. Together they remember about a million
+keys: fewer distinct keys than that are counted exactly, more with a standard error near 0.1%
+of all keys, whatever the size of the data.
 """
 
 from __future__ import annotations
@@ -17,46 +14,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.columns import col
-
-SAMPLE_KEYS = 4_000_000
-_HASH_BITS = 53
-
-
-def key_hash_unit(keys: Sequence[str]) -> Column:
-    """A uniform value in [0, 1) derived from the key parts."""
-    h = F.xxhash64(*[col(k) for k in keys])
-    return h.bitwiseAND(F.lit((1 << _HASH_BITS) - 1)).cast("double") / F.lit(float(1 << _HASH_BITS))
-
+from snapdiff.functions.columns import col, common_type, field_types
 
-def sample_rate(rows: int, target: int = SAMPLE_KEYS) -> float:
-    """Sampling rate that draws about ``target`` rows out of ``rows`` (1 for small inputs)."""
-    return 1.0 if rows <= target else target / rows
+PARTS = 64
+#: Binary logarithm of the keys that one sketch remembers.
+LOG_ENTRIES = 14
 
 
-def key_sample(df: DataFrame, keys: Sequence[str], rate: float) -> DataFrame:
-    """The rows whose key hash falls in the sample; the filter runs before any shuffle."""
-    return df if rate >= 1.0 else df.where(key_hash_unit(keys) < F.lit(rate))
+def key_sketches(df: DataFrame, keys: Sequence[str], log_entries: int = LOG_ENTRIES) -> DataFrame:
+    """``part`` and ``sketch``: the keys without a null part, in up to ``PARTS`` sketches."""
+    complete = df.where(reduce(lambda a, b: a & b, [col(k).isNotNull() for k in keys]))
+    hashed = complete.select(F.xxhash64(*[col(k) for k in keys]).alias("_key"))
+    return hashed.groupBy(F.pmod("_key", F.lit(PARTS)).alias("part")).agg(
+        F.theta_sketch_agg("_key", log_entries).alias("sketch"))
 
 
-def complete_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.where(reduce(lambda a, b: a & b, [col(k).isNotNull() for k in keys]))
+def distinct_keys(df: DataFrame, keys: Sequence[str], log_entries: int = LOG_ENTRIES) -> DataFrame:
+    """One row with ``distinct_keys``, the estimated number of distinct complete keys."""
+    counted = F.sum(F.theta_sketch_estimate("sketch"))
+    return key_sketches(df, keys, log_entries).agg(F.coalesce(counted, F.lit(0)).cast("double").alias("distinct_keys"))
 
 
-def distinct_key_estimate(df: DataFrame, keys: Sequence[str], rsd: float = 0.005) -> Column:
-    """HyperLogLog++ estimate of distinct complete keys; partial sketches are merged,
-    so nothing is shuffled but the sketches."""
-    return F.approx_count_distinct(F.struct(*[col(k) for k in keys]), rsd)
+def key_overlap(old: DataFrame, new: DataFrame, keys: Sequence[str], log_entries: int = LOG_ENTRIES) -> DataFrame:
+    """Estimated shared, added and removed distinct keys, in one row."""
+    ot, nt = field_types(old), field_types(new)
+    o, n = (key_sketches(df.select(*[col(k).cast(common_type(ot[k], nt[k])).alias(k) for k in keys]), keys, log_entries)
+            .withColumnRenamed("sketch", side) for df, side in ((old, "old"), (new, "new")))
 
+    def only(side: str, other: str) -> Column:
+        return F.coalesce(F.theta_sketch_estimate(F.theta_difference(side, other)), F.theta_sketch_estimate(side))
 
-def key_overlap(old: DataFrame, new: DataFrame, keys: Sequence[str], rate: float) -> DataFrame:
-    """Estimated shared, added and removed distinct keys from a coordinated key sample."""
-    o = key_sample(complete_keys(old, keys), keys, rate).select(*[col(k).alias(k) for k in keys]).distinct()
-    n = key_sample(complete_keys(new, keys), keys, rate).select(*[col(k).alias(k) for k in keys]).distinct()
-    tagged = o.withColumn("_o", F.lit(True)).join(n.withColumn("_n", F.lit(True)), list(keys), "full")
-    scale = F.lit(1.0 / rate)
-    return tagged.agg(
-        (F.count(F.when(F.col("_o") & F.col("_n"), 1)) * scale).alias("shared_keys"),
-        (F.count(F.when(F.col("_n") & F.col("_o").isNull(), 1)) * scale).alias("added_keys"),
-        (F.count(F.when(F.col("_o") & F.col("_n").isNull(), 1)) * scale).alias("removed_keys"),
-    )
+    counts = {"shared_keys": F.theta_sketch_estimate(F.theta_intersection("old", "new")),
+              "added_keys": only("new", "old"), "removed_keys": only("old", "new")}
+    return o.join(n, "part", "full").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(name) for name, c in counts.items()])

@@ -1,9 +1,9 @@
 """Quick estimates over the two exports, each with a stated error bound.
 
-- approx_key_counts, approx_key_overlap, approx_changed_share and
-  approx_heavy_workspaces: exact
-  work on a coordinated key sample of about four million keys (see
-  :mod:`snapdiff.operators.approx`); inputs smaller than that are read in full.
+- approx_key_counts, approx_key_overlap: sketches of the distinct keys
+  (:mod:`snapdiff.operators.approx`).
+- approx_changed_share, approx_heavy_workspaces: counts over all rows, one small
+  aggregate on top of a join of the compared columns.
 - approx_amount_delta_quantiles: a quantile sketch over all matched amounts.
 - sampled_cell_diff: an independent 1% Bernoulli sample of the cell records.
 """
@@ -14,70 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.operators.align import align
-from snapdiff.operators.approx import (
-    SAMPLE_KEYS,
-    complete_keys,
-    key_overlap,
-    key_sample,
-    sample_rate,
-)
+from snapdiff.operators.approx import LOG_ENTRIES, distinct_keys, key_overlap
 from snapdiff.operators.diff import diff_records, layout
 from snapdiff.plans.exports import KEYS, VALUES, exports
 from snapdiff.session import cut_lineage
 
 QUANTILES = [0.5, 0.9, 0.99]
 HEAVY_SHARE = 0.015
-MIN_CHANGED = 6400
 
 
-def _sampled_exports(
-    spark: SparkSession, tables: str, target_keys: int = SAMPLE_KEYS
-) -> tuple[DataFrame, DataFrame, float]:
-    old, new = exports(spark, tables)
-    rate = sample_rate(old.count() + new.count(), target_keys)
-    return key_sample(old, KEYS, rate), key_sample(new, KEYS, rate), rate
+def approx_key_counts(spark: SparkSession, tables: str, log_entries: int = LOG_ENTRIES) -> DataFrame:
+    """Estimated distinct complete keys per export, far within 2%."""
+    old, new = (distinct_keys(df, KEYS, log_entries).select(F.lit(side).alias("side"), "distinct_keys")
+                for side, df in zip(("old", "new"), exports(spark, tables)))
+    return old.unionByName(new)
 
 
-def approx_key_counts(spark: SparkSession, tables: str, target_keys: int = SAMPLE_KEYS) -> DataFrame:
-    """Estimated distinct complete keys per export, from a key sample of about
-    ``target_keys`` keys (standard error about 1/sqrt(target_keys), far inside 2%)."""
-    old, new = exports(spark, tables)
-    parts = []
-    for side, df in (("old", old), ("new", new)):
-        rate = sample_rate(df.count(), target_keys)
-        keys = key_sample(complete_keys(df, KEYS), KEYS, rate).select(*KEYS).distinct()
-        parts.append(keys.agg((F.count(F.lit(1)) / F.lit(rate)).cast("double").alias("distinct_keys"))
-                     .select(F.lit(side).alias("side"), "distinct_keys"))
-    return parts[0].unionByName(parts[1])
+def approx_key_overlap(spark: SparkSession, tables: str, log_entries: int = LOG_ENTRIES) -> DataFrame:
+    """Estimated shared, added and removed distinct keys, within 0.5% of all distinct keys."""
+    return key_overlap(*exports(spark, tables), KEYS, log_entries)
 
 
-def approx_key_overlap(spark: SparkSession, tables: str, target_keys: int = SAMPLE_KEYS) -> DataFrame:
-    """Estimated shared, added and removed distinct keys."""
-    old, new = exports(spark, tables)
-    return key_overlap(old, new, KEYS, sample_rate(old.count() + new.count(), target_keys))
-
-
-def approx_changed_share(spark: SparkSession, tables: str, target_keys: int = SAMPLE_KEYS) -> DataFrame:
-    """Estimated share of matched pairs with a differing value (null-safe).
-
-    The ratio is measured on a coordinated key sample. Its relative standard error
-    is about sqrt((1 - p) / changed), so when the sample holds fewer than
-    ``MIN_CHANGED`` changed pairs the rate is raised once to reach that many (or
-    to the whole input), which keeps the error near 1.25%.
-    """
-    old, new = exports(spark, tables)
-    rate = sample_rate(old.count() + new.count(), target_keys)
-    while True:
-        aligned = align(key_sample(old, KEYS, rate), key_sample(new, KEYS, rate), KEYS, VALUES, how="inner")
-        changed = aligned.sides.any_differs_null_safe
-        counts = cut_lineage(aligned.df.agg(
-            F.count(F.when(changed, 1)).alias("_changed"), F.count(F.lit(1)).alias("_pairs")
-        ))
-        found = counts.first()["_changed"]
-        if rate >= 1.0 or found >= MIN_CHANGED:
-            break
-        rate = min(1.0, rate * MIN_CHANGED / max(found, 1) * 1.2)
-    return counts.select((F.col("_changed") / F.col("_pairs")).cast("double").alias("changed_share"))
+def approx_changed_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of matched pairs with a differing value (null-safe), counted over all pairs."""
+    aligned = align(*exports(spark, tables), KEYS, VALUES, how="inner")
+    changed = F.count(F.when(aligned.sides.any_differs_null_safe, 1))
+    return aligned.df.agg(F.try_divide(changed, F.count(F.lit(1))).cast("double").alias("changed_share"))
 
 
 def approx_amount_delta_quantiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,15 +67,14 @@ def sampled_cell_diff(spark: SparkSession, tables: str, fraction: float = 0.01,
     return records.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def approx_heavy_workspaces(spark: SparkSession, tables: str, target_keys: int = SAMPLE_KEYS) -> DataFrame:
+def approx_heavy_workspaces(spark: SparkSession, tables: str) -> DataFrame:
     """Workspaces holding more than about 1.5% of all cell-rule records, with
-    estimated record counts (every workspace above 2% is returned, none below 1%).
+    their record counts (every workspace above 2% is returned, none below 1%).
 
     Per-workspace counts (one row per workspace) are materialised once; their total
     is a single number, and the threshold is applied to the same materialised counts.
     """
-    old, new, rate = _sampled_exports(spark, tables, target_keys)
-    aligned = align(old, new, KEYS, VALUES)
+    aligned = align(*exports(spark, tables), KEYS, VALUES)
     s = aligned.sides
     per_row = sum(
         F.when(s.filled(c) | s.cleared(c) | s.differs(c), 1).otherwise(0) for c in VALUES
@@ -121,5 +82,5 @@ def approx_heavy_workspaces(spark: SparkSession, tables: str, target_keys: int =
     counts = cut_lineage(aligned.df.groupBy(F.col("_k0").alias("workspace_id")).agg(F.sum(per_row).alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     return counts.where(F.col("_n") > F.lit(total * HEAVY_SHARE)).select(
-        "workspace_id", (F.col("_n") / F.lit(rate)).cast("double").alias("est_records")
+        "workspace_id", F.col("_n").cast("double").alias("est_records")
     )
