@@ -111,7 +111,15 @@ def check_policy(policy: str) -> str:
 
 
 def row_label(policy: str, s: Sides) -> Column | None:
-    """The label shared by every cell of a row, for the policies that label whole rows."""
+    """What a policy says of a whole row, to be worked out once per row. Every cell gets that
+    label, but in a changed row of row_value only the cells that differ. None for policies
+    that judge each cell by itself."""
+    if policy == "row_value":
+        return (
+            F.when(s.old_empty & ~s.new_empty, NEW)
+            .when(s.new_empty & ~s.old_empty, MISSED)
+            .when(s.complete & s.any_differs, CHANGED)
+        )
     if policy == "row_context":
         return F.when(s.no_old, NEW).when(s.no_new, MISSED).when(s.any_differs, CHANGED)
     if policy == "full_listing":
@@ -130,29 +138,22 @@ def row_label(policy: str, s: Sides) -> Column | None:
     return None
 
 
-def cell_label(policy: str, s: Sides, c: str) -> Column:
-    """The label of one cell under a policy, null when the cell is not reported."""
+def cell_label(policy: str, s: Sides, c: str, row: Column | None = None) -> Column:
+    """The label of one cell under a policy, null when the cell is not reported. ``row`` is a
+    column that already holds the row's :func:`row_label`."""
     if policy == "cell":
         return F.when(s.filled(c), NEW).when(s.cleared(c), MISSED).when(s.differs(c), CHANGED)
-    if policy == "row_value":
-        return (
-            F.when(s.old_empty & ~s.new_empty, NEW)
-            .when(s.new_empty & ~s.old_empty, MISSED)
-            .when(s.complete & s.differs(c), CHANGED)
-        )
     if policy == "row_key":
         return F.when(s.no_old, NEW).when(s.no_new, MISSED).when(s.differs(c), CHANGED)
-    label = row_label(policy, s)
+    label = row_label(policy, s) if row is None else row
     assert label is not None
-    return label
+    return F.when((label != CHANGED) | s.differs(c), label) if policy == "row_value" else label
 
 
 def row_reported(policy: str, s: Sides) -> Column:
     """True for aligned rows that yield at least one record; applied before unpivoting."""
     if policy == "cell":
         return s.any_differs_null_safe
-    if policy == "row_value":
-        return (s.old_empty & ~s.new_empty) | (s.new_empty & ~s.old_empty) | (s.complete & s.any_differs)
     if policy in ("row_key", "row_context"):
         return s.no_old | s.no_new | s.any_differs
     if policy == "full_listing":

@@ -73,7 +73,7 @@ def diff_records(
             o, n = s.o(c), s.n(c)
             if not keep_typed:
                 o, n = as_text(o, dt), as_text(n, dt)
-            label = F.col(f"_row_{p}") if row_labels[p] is not None else cell_label(p, s, c)
+            label = cell_label(p, s, c, F.col(f"_row_{p}") if row_labels[p] is not None else None)
             fields = [F.lit(p).alias("policy")] if several else []
             fields += [
                 label.alias("type"),
