@@ -36,6 +36,8 @@ PATTERNS = {
 }
 #: What a mention keeps: the mark of a key, the name of a field, the title before a name.
 PREFIX = r"^(?:AKIA|(?:password|passwd|secret|token)=|[\p{L}-]+\.? (?=\p{Lu}))"
+#: What stands for the characters of a secret that are neither ASCII letters nor digits.
+MARKS = "!#$%&*+-./:=?@^_~"
 #: Syllables of invented names by script, and their endings by gender.
 SYLLABLES = {"latin": "bel cor dan fer gal hol jun kar lin mar nor pel ros sel tam vin",
              "cyrillic": "бел вол гор дан зим кар лен мир нов пол рос сав тар фед чер юр"}
@@ -68,8 +70,8 @@ def entities(mentions: DataFrame) -> DataFrame:
 
 
 def draw(kind: Column, entity: Column, attempt: Column, digest: Column) -> Column:
-    """A surrogate for an entity from a digest of 128 hexadecimal digits. Names grow longer
-    with the attempts, so that there are always enough."""
+    """A surrogate for an entity from a digest of 128 hexadecimal digits. Names and secrets
+    grow longer with the attempts, so that there are always enough."""
     def byte(at: Column | int) -> Column:
         place = F.pmod(F.lit(at) if isinstance(at, int) else at, F.lit(64)) * 2 + 1
         return F.conv(F.substr(digest, place, F.lit(2)), 16, 10).cast("int")
@@ -82,6 +84,9 @@ def draw(kind: Column, entity: Column, attempt: Column, digest: Column) -> Colum
                 .when(c.rlike("^[A-Z]$"), one_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i)).otherwise(c))
 
     letters = F.split(entity, "")
+    more = F.substring(digest, F.lit(1), F.floor(attempt / 4).cast("int"))
+    secret = F.concat(_joined(F.transform(letters, lambda c, i: F.when(c.rlike("^[0-9A-Za-z]$"), alike(c, i)).otherwise(
+        one_of(MARKS, i)))), more)
     email = F.concat(_joined(F.transform(F.split(F.substring_index(entity, "@", 1), ""), alike)), F.lit("@"),
                      _joined(F.transform(F.sequence(F.lit(40), F.lit(45)), lambda i: one_of("abcdefghijklmnopqrstuvwxyz", i))),
                      F.lit(".example"))
@@ -102,7 +107,7 @@ def draw(kind: Column, entity: Column, attempt: Column, digest: Column) -> Colum
             names.append((fits, F.initcap(F.concat(stem, F.element_at(endings, F.pmod(byte(63), F.lit(4)) + 1)))))
     chosen = [(kind == "email", email), (kind == "address", address), (kind == "card", card), (kind == "phone", phone),
               (kind == "digest", digest_like), *names]
-    return reduce(lambda c, x: c.when(*x), chosen[1:], F.when(*chosen[0])).otherwise(_joined(F.transform(letters, alike)))
+    return reduce(lambda c, x: c.when(*x), chosen[1:], F.when(*chosen[0])).otherwise(secret)
 
 
 def _picked(choices: Column, byte: Callable[[Column], Column]) -> Callable[[Column], Column]:
