@@ -137,12 +137,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stand for their group of near-duplicates: those with the
-    group's smallest id, once each. Rows without an id cannot stand for a group and stay."""
-    found = near_duplicates(docs, id_col, text_col)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    named = docs.where(F.col(id_col).isNotNull()).join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    """One row of ``docs`` for each group of near-duplicates: that with the group's smallest
+    id. Rows are told apart by id and text, so different texts under one id each count. Rows
+    without an id cannot stand for a group and stay."""
+    named = docs.where(F.col(id_col).isNotNull()).withColumn("_row", F.xxhash64(F.col(id_col), F.col(text_col)))
+    groups = near_duplicates(named, "_row", text_col).select("_row", "component_id").distinct()
+    kept = named.select("_row", F.col(id_col).alias("_id")).join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct("_id", "_row"))["_row"].alias("_row"))
+    chosen = named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return chosen.unionByName(docs.where(F.col(id_col).isNull()))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
