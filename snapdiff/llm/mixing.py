@@ -1,10 +1,9 @@
 """Mix documents of several sources to target weights.
 
-The mix is laid out in blocks of equally many words. Sainte-Laguë apportionment gives
-each source its number of blocks: the quotients of its target by 1, 3, 5, ... compete with
-those of the other sources, and the highest win a block each. A source then fills its
-blocks with its documents in a seeded order: as often all of them as fits, and of the rest
-the first in that order. All of it is grouping, joining and window functions.
+Sainte-Laguë apportionment gives each source its number of words, whatever the size of the
+corpus: the quotients of its target by 1, 3, 5, ... compete with those of the other sources,
+and the highest win a word each. A source then fills its words with its documents in a
+seeded order: as often all of them as fits, and of the rest the first in that order. All of it is grouping, joining and window functions.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 #: A source gives at most this many times its size.
 REPEATS = 3
-#: Blocks of the whole mix, dealt over the sources.
-BLOCKS = 100_000
 SEED = 20_240
 #: Ranges of the seeded order that are summed up independently.
 RANGES = 1024
@@ -51,17 +48,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
         F.least(F.col("weight") * level, F.col("limit").cast("double"))).alias("target"))
 
 
-def block_quotas(targets: DataFrame, total: int, blocks: int = BLOCKS) -> DataFrame:
-    """``targets`` with ``quota``: how many of ``blocks`` equal blocks each source gets. A
-    source can win at most one block above its exact share, so only so many of its
-    quotients compete: ``blocks`` and two per source in all."""
-    size = F.lit(max(total, 1) / blocks)
-    odd = F.explode(F.sequence(F.lit(0), F.floor(F.col("target") / size).cast("int") + 1)).alias("won")
-    quotients = targets.select("source", "target", odd).select(
-        "source", (F.col("target") / (2 * F.col("won") + 1)).alias("quotient"), "won")
-    highest = quotients.where("quotient > 0").orderBy(F.desc("quotient"), F.asc_nulls_last("source"), "won").limit(blocks)
-    quotas = highest.groupBy("source").agg(F.count("*").alias("quota"))
-    return _with(targets, quotas, ["source"]).withColumn("quota", F.coalesce("quota", F.lit(0)))
+def word_quotas(targets: DataFrame, total: int) -> DataFrame:
+    """``targets`` (summing up to ``total``) with ``quota``: how many of ``total`` words each
+    source gets.
+
+    A divisor a little above 1 gives the words that a source wins in any case, one a little
+    below 1 those that it can win at most. Only the quotients between compete for what is
+    left, about two per source."""
+    sources = targets.where("target > 0").count()
+    spread = (sources + 1) / 2 / max(total, 1)
+    bounds = targets.withColumn("sure", F.floor(F.col("target") * max(0.0, 1 - spread) + 0.5)).withColumn(
+        "most", F.floor(F.col("target") * (1 + spread) + 0.5))
+    left = total - (bounds.agg(F.sum("sure")).first()[0] or 0)
+    quotients = bounds.where("most > sure").select("source", "target", F.explode(F.sequence("sure", F.col("most") - 1)).alias("won"))
+    highest = quotients.withColumn("quotient", F.col("target") / (2 * F.col("won") + 1)).orderBy(
+        F.desc("quotient"), F.asc_nulls_last("source"), "won").limit(left)
+    more = highest.groupBy("source").agg(F.count("*").alias("more"))
+    return _with(bounds, more, ["source"]).withColumn("quota", F.col("sure") + F.coalesce("more", F.lit(0))).drop("sure", "most", "more")
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -71,8 +74,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     counted) and ``copies``, the number of times the whole document goes into a mix that
     does not cut any.
 
-    A block may end within a document, which then gives its remaining words to no other
-    block: at most one document of a source is taken in part. Null is a source of its own;
+    The words of a source may end within a document: at most one document of a source is taken in part. Null is a source of its own;
     documents without words are taken with 0 words. Null and repeated ids are rows like
     others. The same rows and seed give the same mix, in any order and partitioning."""
     place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
@@ -82,8 +84,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     ranges = stored(rows.groupBy("source", "range").agg(F.sum("size").alias("words")))
     sizes = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
     total = sizes.agg(F.sum("source_size")).first()[0] or 0
-    quotas = block_quotas(source_targets(sizes), total)
-    words = F.least(F.round(F.col("quota") * F.lit(total / BLOCKS)).cast("long"), F.col("source_size") * REPEATS)
+    quotas = word_quotas(stored(source_targets(sizes)), total)
+    words = F.least(F.col("quota"), F.col("source_size") * REPEATS)
     quotas = quotas.withColumn("rounds", F.coalesce(F.floor(words / F.col("source_size")), F.lit(0))).withColumn(
         "rest", words - F.col("rounds") * F.col("source_size"))
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
