@@ -40,6 +40,9 @@ LADDER = [*((0.0, m) for m in MARGINS), *((loss, 0.0) for loss in LOSSES)]
 #: Most good documents that may be rejected in a stratum, and the certainty of that.
 MAX_FALSE_REJECTION = 0.01
 CONFIDENCE = 0.95
+#: The ranges of up to so many strata (about a kilobyte each) are sent to every task; more are
+#: joined by stratum.
+SENT_STRATA = 10_000
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -127,13 +130,15 @@ def certified_ranges(good: DataFrame, rules: dict[str, Column], stratum: str, ho
         ends = {r: (F.col(f"{r}_low")[k], F.col(f"{r}_high")[k]) for r in rules}
         ladder.append(F.struct(*[end.alias(f"{r}_{side}") for r, (low, high) in ends.items() for side, end in (
             ("low", low - margin * (high - low)), ("high", high + margin * (high - low)))]))
-    steps = tuned.select(stratum, F.array(*ladder).alias("ladder"))
+    strata = good.select(stratum).distinct().count()
+    sent = F.broadcast if strata <= SENT_STRATA else lambda table: table  # a common language would fill one task
+    steps = sent(tuned.select(stratum, F.array(*ladder).alias("ladder")))
     tests = good.where("held").join(steps, stratum)
     named = {r: F.col(r) for r in rules}
     counted = tests.groupBy(stratum).agg(
         F.count("*").alias("trials"), F.first("ladder").alias("ladder"),
         F.array(*[F.count_if(outside(F.col("ladder")[k], named)) for k in range(len(LADDER))]).alias("lost"))
-    risk = (1 - confidence) / max(1, good.select(stratum).distinct().count())
+    risk = (1 - confidence) / max(1, strata)
 
     @F.udf("int")
     def last_step(lost: list[int], trials: int) -> int:
@@ -141,8 +146,8 @@ def certified_ranges(good: DataFrame, rules: dict[str, Column], stratum: str, ho
 
     chosen = counted.withColumn("step", last_step("lost", "trials"))
     at = F.col("step") - 1
-    return chosen.where("step > 0").select(stratum, "step", "trials", F.col("lost")[at].alias("false_rejections"),
-                                           F.col("ladder")[at].alias("ranges"))
+    return sent(chosen.where("step > 0").select(stratum, "step", "trials", F.col("lost")[at].alias("false_rejections"),
+                                                F.col("ladder")[at].alias("ranges")))
 
 
 def judged_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
