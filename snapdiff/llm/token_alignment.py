@@ -15,12 +15,15 @@ matrix as several runs of parts.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import sys
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +39,12 @@ from snapdiff.session import read_table
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A blank, what follows it, and further blanks that stand behind white space.
 PART = re.compile(r" \s*[^ ]*(?:(?<=\s) +[^ ]*)*")
-#: Parts of texts that a worker remembers, up to twice as many.
-MEMO = 200_000
+#: How the byte-level tokenizer splits a text before it merges bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: With more parts remembered than this, a worker starts anew.
+MEMO = 400_000
 #: Parts in one run of a long text.
-RUN = 1_000
+RUN = 200
 #: Characters of text handled at once.
 CHARACTERS = 3_000_000
 #: Groups with more links are counted by distinct tokens.
@@ -48,43 +53,59 @@ WIDE = 64
 
 class PairEncoder:
     """Encodes texts, a blank put before them, with a byte-level tokenizer (A, the content of a
-    ``tokenizers`` file) and a ``sentencepiece`` model (B, which puts the blank itself)."""
+    ``tokenizers`` file, whose vocabulary ``tiktoken`` applies faster; special tokens in a text
+    are plain text) and a ``sentencepiece`` model (B, which puts the blank itself)."""
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=pieces)
         letters = {c: k for k, c in enumerate(byte_alphabet())}
-        special = self.a.get_added_tokens_decoder()
-        self.a_bytes = [token.encode() if k in special else bytes(letters[c] for c in token)
-                        for k, token in enumerate(map(self.a.id_to_token, range(self.a.get_vocab_size())))]
+        ranks = {bytes(letters[c] for c in token): k for token, k in json.loads(byte_level)["model"]["vocab"].items()}
+        self.a = Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=pieces)
+        self.a_bytes = [b""] * (1 + max(ranks.values()))
+        for data, k in ranks.items():
+            self.a_bytes[k] = data
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
                         for k, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.widths = [np.fromiter(map(len, spelled), np.int64, len(spelled)) for spelled in (self.a_bytes, self.b_bytes)]
         self.blank = [self.b.piece_to_id("▁")]
-        self.recent: dict[str, tuple[list[int], list[int]] | None] = {}
-        self.older: dict[str, tuple[list[int], list[int]] | None] = {}
-
-    def encode(self, texts: Iterable[str | None]) -> list[list[tuple[list[int], list[int]]]]:
-        """Per text its parts, each as the ids of A and of B. A text has none if it is null or
-        empty, or if either side's tokens do not spell it."""
-        split = [PART.findall(" " + t) if t else [] for t in texts]
-        if len(self.recent) > MEMO:
-            self.older, self.recent = self.recent, {}
-        new = {p for p in chain.from_iterable(split) if p not in self.recent}
-        self.recent.update({p: self.older[p] for p in new if p in self.older})
-        new = [p for p in new if p not in self.recent]
-        ours = [e.ids for e in self.a.encode_batch(new, add_special_tokens=False)]
-        theirs = self.b.encode([p[1:] for p in new], num_threads=1) if new else []
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with numbering parts and keeping their tokens."""
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids = array("i"), array("i")
+        self.stops = array("q", [0]), array("q", [0])
+        self.spelled = bytearray()
+
+    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the parts of all texts in order, and which text each belongs to. A text
+        has none if it is null or empty, or if either side's tokens do not spell it."""
+        if len(self.numbers) > MEMO:
+            self.forget()
+        known, split = len(self.numbers), [PART.findall(" " + t) if t else [] for t in texts]
+        parts = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        new = list(islice(self.numbers, known, None))
+        ours = [self.a.encode_ordinary(p) for p in new]
+        theirs = [b or self.blank for b in self.b.encode([p[1:] for p in new], num_threads=1)] if new else []
+        for side, found in enumerate((ours, theirs)):
+            self.ids[side].extend(chain.from_iterable(found))
+            self.stops[side].extend(accumulate(map(len, found), initial=self.stops[side].pop()))
         for part, a, b in zip(new, ours, theirs):
-            b, data = b or self.blank, part.encode()
-            spelled = b"".join([self.a_bytes[k] for k in a]) == data == b"".join([self.b_bytes[k] for k in b])
-            self.recent[part] = (a, b) if spelled else None
-        found = [[self.recent[p] for p in parts] for parts in split]
-        return [[] if None in parts else parts for parts in found]
+            same = b"".join([self.a_bytes[k] for k in a]) == part.encode() == b"".join([self.b_bytes[k] for k in b])
+            self.spelled.append(same)
+        owner = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), np.int64, len(split)))
+        wrong = np.bincount(owner[np.frombuffer(bytes(self.spelled), np.bool_)[parts] == 0], minlength=len(split)) > 0
+        return parts[~wrong[owner]], owner[~wrong[owner]]
+
+    def tokens(self, side: int, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of the given parts in order, and at which of them each part starts."""
+        stops = np.array(self.stops[side])
+        size = np.diff(stops)[parts]
+        first = np.cumsum(size) - size
+        return np.array(self.ids[side])[np.arange(size.sum()) + np.repeat(stops[parts] - first, size)].astype(np.int64), first
 
 
 @dataclass(frozen=True)
@@ -128,22 +149,16 @@ def merge_in_lockstep(a_ends: np.ndarray, b_ends: np.ndarray, a_first: np.ndarra
 
 def align(encoder: PairEncoder, texts: list[str | None]) -> Groups:
     """Encode a batch of texts on both sides and align the tokens."""
-    encoded = encoder.encode(texts)
-    runs = [(k, parts[at:at + RUN]) for k, parts in enumerate(encoded) for at in range(0, len(parts), RUN)]
-    if not runs:
+    parts, owner = encoder.encode(texts)
+    if not len(parts):
         return Groups(*[np.empty(0, np.int64)] * 7)
-    sides, firsts, sizes = [], [], []
-    for side, spelled in ((0, encoder.a_bytes), (1, encoder.b_bytes)):
-        ids = [list(chain.from_iterable([p[side] for p in parts])) for _, parts in runs]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        sides.append(np.fromiter(chain.from_iterable(ids), np.int64, size.sum()))
-        firsts.append(np.cumsum(size) - size)
-        sizes.append(np.fromiter(map(len, spelled), np.int64, len(spelled)))
-    ends = [np.cumsum(widths[ids]) for widths, ids in zip(sizes, sides)]
-    last = np.append(firsts[0][1:], len(sides[0])) - 1
-    found = merge_in_lockstep(ends[0], ends[1], firsts[0], firsts[1], last)
-    owner = np.fromiter((k for k, _ in runs), np.int64, len(runs))
-    return Groups(*sides, owner[np.searchsorted(firsts[0], found[0], "right") - 1], *found)
+    place = np.arange(len(parts)) - np.searchsorted(owner, owner)  # of each part in its text
+    starts = np.flatnonzero(place % RUN == 0)
+    (a, a_first), (b, b_first) = encoder.tokens(0, parts), encoder.tokens(1, parts)
+    firsts = a_first[starts]
+    found = merge_in_lockstep(np.cumsum(encoder.widths[0][a]), np.cumsum(encoder.widths[1][b]), firsts, b_first[starts],
+                              np.append(firsts[1:], len(a)) - 1)
+    return Groups(a, b, owner[starts][np.searchsorted(firsts, found[0], "right") - 1], *found)
 
 
 def spelled_groups(groups: Groups, docs: int) -> list[str]:
@@ -151,13 +166,13 @@ def spelled_groups(groups: Groups, docs: int) -> list[str]:
     if not len(groups.doc):
         return [""] * docs
     a_size, b_size = groups.a_stop - groups.a_start, groups.b_stop - groups.b_start
-    order = np.argsort(np.concatenate([np.repeat(2 * np.arange(len(a_size)), a_size), np.repeat(2 * np.arange(len(b_size)) + 1, b_size)]), kind="stable")
-    marks = np.zeros(len(order), np.int64)  # what follows an id: a comma, a bar or a semicolon
-    marks[groups.a_stop - 1] = 1
-    marks[len(groups.a) + groups.b_stop - 1] = 2
     width = 1 + int(max(groups.a.max(), groups.b.max()))
     names = [f"{k}{mark}" for mark in ",|;" for k in range(width)]
-    codes = (np.concatenate([groups.a, groups.b]) + marks * width)[order]
+    codes = np.empty(len(groups.a) + len(groups.b), np.int64)
+    for ids, size, stop, before, mark in ((groups.a, a_size, groups.a_stop, groups.b_start, 1), (groups.b, b_size, groups.b_stop, groups.a_stop, 2)):
+        named = ids.copy()
+        named[stop - 1] += mark * width  # a group's last id of A is followed by a bar, that of B by a semicolon
+        codes[np.arange(len(ids)) + np.repeat(before, size)] = named
     stops = np.cumsum(np.bincount(groups.doc, a_size + b_size, docs).astype(np.int64))
     return ["".join([names[c] for c in part.tolist()])[:-1] for part in np.split(codes, stops[:-1])]
 
