@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapdiff.session import run_dir
 
@@ -13,3 +14,9 @@ def stored(df: DataFrame) -> DataFrame:
     path = run_dir(df.sparkSession, "llm")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(table: DataFrame, most: int = 10_000) -> DataFrame:
+    """``table`` for a join by a key that may be very common on the other side: sent to every
+    task if it has at most ``most`` rows, else joined as Spark sees fit."""
+    return F.broadcast(table) if table.limit(most + 1).count() <= most else table
