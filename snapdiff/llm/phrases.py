@@ -37,10 +37,11 @@ NO_LANGUAGE = "und"
 
 #: Bytes of text handled at once.
 TEXT = 8_000_000
-#: Word sequences that a hash partition is meant to see.
-PARTITION = 1 << 24
+#: Word sequences that a hash partition is meant to see; beyond so many partitions, more.
+PARTITION = 1 << 22
+MOST_PARTITIONS = 50_000
 #: Counters that a summary takes in before it is condensed.
-BUFFER = 2_000_000
+BUFFER = 1_000_000
 #: Bits of the map of candidates: sixteen for each, within these bounds (64 MB at most).
 FEWEST_BITS, MOST_BITS = 1 << 20, 1 << 29
 #: Bits in one row of a map built by Spark.
@@ -158,26 +159,38 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def frequent_places(texts: DataFrame, partitions: int, threshold: int) -> DataFrame:
+def partitions_for(sequences: int) -> int:
+    """How many hash partitions so many word sequences are dealt into."""
+    return min(MOST_PARTITIONS, 1 + sequences // PARTITION)
+
+
+def frequent_places(texts: DataFrame, sequences: int, threshold: int) -> DataFrame:
     """First pass: for every word sequence that may occur ``threshold`` times, its place in the
-    largest map (``spot``)."""
+    largest map (``spot``). ``sequences`` is about how many there are, repeats included."""
+    partitions = partitions_for(sequences)
+    capacity = max(PARTITION, sequences // partitions) // threshold + 1
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in words_by_chunk(batches):
             places = np.sort(np.concatenate([place_of(h, partitions) for _, h in words.hashes()]))
             first = np.flatnonzero(np.append(True, places[1:] != places[:-1])) if len(places) else np.empty(0, np.int64)
             counts, places = np.diff(first, append=len(places)), places[first]
-            parts, starts = np.unique(places >> np.uint64(32), return_index=True)
-            slices = [slice(lo, hi) for lo, hi in zip(starts, [*starts[1:], len(places)])]
-            keys = [packed(np.diff(places[s] & np.uint64(0xFFFFFFFF), prepend=np.uint64(0))) for s in slices]
-            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(keys, pa.binary()),
-                                              pa.array([packed(counts[s]) for s in slices], pa.binary())], ["part", "keys", "counts"])
+            for chosen in (counts == 1, counts > 1):  # single occurrences, by far the most, need no counts
+                some, n = places[chosen], counts[chosen]
+                parts, starts = np.unique(some >> np.uint64(32), return_index=True)
+                slices = [slice(lo, hi) for lo, hi in zip(starts, [*starts[1:], len(some)])]
+                keys = [packed(np.diff(some[s] & np.uint64(0xFFFFFFFF), prepend=np.uint64(0))) for s in slices]
+                times = [None if n[s.start] == 1 else packed(n[s]) for s in slices]
+                yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(keys, pa.binary()), pa.array(times, pa.binary())],
+                                                 ["part", "keys", "counts"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, part = Summary(PARTITION // threshold + 1, threshold), 0
+        summary, part = Summary(capacity, threshold), 0
         for batch in batches:
-            for part, keys, counts in zip(*[c.to_pylist() for c in batch.columns]):
-                summary.add(np.cumsum(unpacked(keys), dtype=np.uint32), unpacked(counts).astype(np.int64))
+            part = batch.column(0)[0].as_py()
+            for packed_keys, counts in zip(batch.column(1), batch.column(2)):
+                keys = np.cumsum(unpacked(packed_keys.as_py()), dtype=np.uint32)
+                summary.add(keys, unpacked(counts.as_py()).astype(np.int64) if counts.is_valid else np.ones(len(keys), np.int64))
         keys, counts = summary.condense()
         keys = keys[counts + summary.lowered >= threshold].astype(np.uint64)
         yield pa.RecordBatch.from_arrays([pa.array(spot_of(np.uint64(part << 32) | keys))], ["spot"])
@@ -201,9 +214,10 @@ def map_of(spots: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
-def counted_phrases(texts: DataFrame, partitions: int, marked: np.ndarray) -> DataFrame:
+def counted_phrases(texts: DataFrame, sequences: int, marked: np.ndarray) -> DataFrame:
     """Second pass: exact counts ``n`` of every ``phrase`` of a language whose bit and whose
     parts' bits are set in the map, and of all its words together (an empty phrase)."""
+    partitions = partitions_for(sequences)
     shared = texts.sparkSession.sparkContext.broadcast(marked.tobytes())
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,9 +251,9 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, text_col: str
     Overlapping occurrences all count. Null texts are empty; a null language is ``und``."""
     texts = docs.select(F.coalesce(F.col(language_col), F.lit(NO_LANGUAGE)).alias("language"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = 1 + LONGEST * size // 6 // PARTITION  # a word and its blank take about six bytes
-    marked = map_of(stored(frequent_places(texts, partitions, threshold)))
-    return counted_phrases(texts, partitions, marked).where((F.col("n") >= threshold) | (F.col("phrase") == ""))
+    sequences = LONGEST * size // 6  # a word and its blank take about six bytes
+    marked = map_of(stored(frequent_places(texts, sequences, threshold)))
+    return counted_phrases(texts, sequences, marked).where((F.col("n") >= threshold) | (F.col("phrase") == ""))
 
 
 def collocations(docs: DataFrame, threshold: int = THRESHOLD, most: int = PER_LANGUAGE, text_col: str = "text", language_col: str = "lang") -> DataFrame:
