@@ -46,7 +46,7 @@ MEMO = 400_000
 #: Parts in one run of a long text.
 RUN = 200
 #: Characters of text handled at once.
-CHARACTERS = 3_000_000
+CHARACTERS = 2_000_000
 #: Groups with more links are counted by distinct tokens.
 WIDE = 64
 
