@@ -17,6 +17,7 @@ by chance is counted exactly too and then falls below the threshold.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,12 +37,16 @@ PER_LANGUAGE = 2_000
 NO_LANGUAGE = "und"
 
 #: Bytes of text handled at once.
-TEXT = 8_000_000
+TEXT = 6_000_000
 #: Word sequences that a hash partition is meant to see; beyond so many partitions, more.
 PARTITION = 1 << 22
 MOST_PARTITIONS = 50_000
 #: Counters that a summary takes in before it is condensed.
 BUFFER = 1_000_000
+#: Phrases of which a task adds up the counts before it passes them on.
+HELD = 300_000
+#: Parts of a language's phrases that are ranked side by side first.
+RANKED_APART = 64
 #: Bits of the map of candidates: sixteen for each, within these bounds (64 MB at most).
 FEWEST_BITS, MOST_BITS = 1 << 20, 1 << 29
 #: Bits in one row of a map built by Spark.
@@ -221,10 +226,10 @@ def counted_phrases(texts: DataFrame, sequences: int, marked: np.ndarray) -> Dat
     shared = texts.sparkSession.sparkContext.broadcast(marked.tobytes())
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared.value, np.uint8)
+        bits, held = np.frombuffer(shared.value, np.uint8), Counter()
         for words in words_by_chunk(batches):
             all_words = np.bincount(words.language, minlength=len(words.languages))
-            yield pa.RecordBatch.from_arrays([pa.array(words.languages), pa.array([""] * len(all_words)), pa.array(all_words)], names)
+            held.update({(name, ""): n for name, n in zip(words.languages, all_words.tolist())})
             known = np.ones(len(words.ids) + 1, bool)  # whether the sequence one word shorter may be frequent
             same = words.language  # equal for equal sequences
             for length, (at, hashes) in enumerate(words.hashes(), 1):
@@ -235,11 +240,18 @@ def counted_phrases(texts: DataFrame, sequences: int, marked: np.ndarray) -> Dat
                 known, same = np.zeros(len(words.ids) + 1, bool), np.zeros(len(words.ids), np.int64)
                 known[at], same[at] = True, number
                 first = at[first]
-                spelled = zip(*[[words.names[i] for i in words.ids[first + k]] for k in range(length)])
-                yield pa.RecordBatch.from_arrays([pa.array([words.languages[k] for k in words.language[first]], pa.string()),
-                                                  pa.array([b" ".join(p).decode() for p in spelled], pa.string()), pa.array(n)], names)
+                spelled = zip(*[[words.names[i] for i in words.ids[first + k].tolist()] for k in range(length)])
+                phrases = zip([words.languages[k] for k in words.language[first].tolist()], [b" ".join(p).decode() for p in spelled])
+                held.update(dict(zip(phrases, n.tolist())))
+                if len(held) > HELD:
+                    yield table(held)
+                    held = Counter()
+        yield table(held)
+
+    def table(held: Counter) -> pa.RecordBatch:
+        columns = [pa.array([key[k] for key in held], pa.string()) for k in (0, 1)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(held.values(), pa.int64())], ["language", "phrase", "n"])
 
-    names = ["language", "phrase", "n"]
     return texts.mapInArrow(counts, "language string, phrase string, n long").groupBy("language", "phrase").agg(F.sum("n").alias("n"))
 
 
@@ -282,8 +294,11 @@ def collocations(docs: DataFrame, threshold: int = THRESHOLD, most: int = PER_LA
     score = F.expr(f"(cast(1000 * {whole['a']} as decimal(23, 0)) * {whole['n']}) div ({whole['l']} * {whole['r']})")
     best = cuts.join(total, "language").groupBy("language", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     kept = best.join(longer, ["language", "phrase"], "left").where("within is null or within < a")
-    order = Window.partitionBy("language").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # Most of a common language's phrases drop out before the rest meet in one task.
+    ranked = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_APART)))
+    for group in (("language", "part"), ("language",)):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return ranked.select(F.col("language").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 

@@ -36,6 +36,7 @@ def test_collocations_equal_a_direct_count(spark, monkeypatch):
     monkeypatch.setattr(phrases, "TEXT", 2_000)
     monkeypatch.setattr(phrases, "PARTITION", 4_000)
     monkeypatch.setattr(phrases, "BUFFER", 50)
+    monkeypatch.setattr(phrases, "HELD", 70)
     rng = np.random.default_rng(4)
     words = [*"abcdefg", "New", "york", "É", "日本", "x\x1cy"]
     texts = ["".join(w + rng.choice([" ", " ", " ", "  ", "\t", ", ", ".", "\n"]) for w in rng.choice(words, rng.integers(0, 60), p=np.arange(12, 0, -1) / 78))
