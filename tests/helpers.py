@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "docs_old", "docs_new", "change_feed", "csv_exports", "compare_specs", "workspaces", "orders", "lineitem",
+    "docs_old", "docs_new", "docs_next", "change_feed", "csv_exports", "compare_specs", "workspaces", "orders", "lineitem",
 ]
 
 
