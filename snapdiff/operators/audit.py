@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdiff.functions.columns import col
+from snapdiff.functions.columns import col, common_type
 from snapdiff.functions.rules import CHANGED, MISSED, NEW, Sides, cell_label
 from snapdiff.operators.align import Aligned
 
@@ -79,6 +80,43 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _compact(c: Column) -> Column:
+    """A value that is equal exactly where ``c`` is, and short: long texts become digests, which
+    are longer than any text left as it is."""
+    return F.when(F.octet_length(c) > 64, F.concat(F.lit("sha-256:"), F.sha2(c, 256))).otherwise(c)
+
+
+def key_candidates(old: DataFrame, new: DataFrame, columns: Sequence[str], most: int = 3) -> DataFrame:
+    """How well every set of up to ``most`` of the ``columns`` would serve as the row key.
+
+    One row per set (``key_columns``): on each side the rows with a null in the key and those
+    whose complete key is also on another row, and the distinct complete keys found on both
+    sides. Both tables are read once; all sets are counted together as grouping sets."""
+    old_types, new_types = ({f.name: f.dataType for f in df.schema.fields} for df in (old, new))
+    types = {c: common_type(old_types[c], new_types[c]) for c in columns}
+
+    def side(df: DataFrame, is_old: int) -> DataFrame:
+        keys = [col(c).cast(t) for c, t in types.items()]
+        keys = [_compact(k) if isinstance(t, T.StringType) else k for k, t in zip(keys, types.values())]
+        return df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], F.lit(is_old).alias("_o"), F.lit(1 - is_old).alias("_n"))
+
+    sets = [s for size in range(1, most + 1) for s in combinations(range(len(columns)), size)]
+    bits = [1 << (len(columns) - 1 - i) for i in range(len(columns))]  # set where a column is not in the key
+    counted = side(old, 1).unionByName(side(new, 0)).groupingSets(
+        [[F.col(f"_k{i}") for i in s] for s in sets], *[F.col(f"_k{i}") for i in range(len(columns))]).agg(
+        F.grouping_id().alias("_set"), F.sum("_o").alias("_o"), F.sum("_n").alias("_n"))
+    no_null = reduce(lambda a, b: a & b, [(F.col("_set").bitwiseAND(bit) != 0) | F.col(f"_k{i}").isNotNull() for i, bit in enumerate(bits)])
+    totals = counted.groupBy("_set").agg(*[
+        F.sum(F.when(where, n)).alias(name) for name, where, n in (
+            ("old_null_rows", ~no_null, F.col("_o")), ("new_null_rows", ~no_null, F.col("_n")),
+            ("old_repeated_rows", no_null & (F.col("_o") > 1), F.col("_o")), ("new_repeated_rows", no_null & (F.col("_n") > 1), F.col("_n")),
+            ("shared_keys", no_null & (F.col("_o") > 0) & (F.col("_n") > 0), F.lit(1)))])
+    names = old.sparkSession.createDataFrame(
+        [(sum(bits) - sum(bits[i] for i in s), [columns[i] for i in s]) for s in sets], "_set long, key_columns array<string>")
+    return names.join(totals, "_set", "left").select(
+        "key_columns", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in totals.columns if c != "_set"])
+
+
 def null_key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key column, the number of rows where it is null (zero included)."""
     agg = df.agg(*[F.count(F.when(col(k).isNull(), 1)).alias(f"_n{i}") for i, k in enumerate(keys)])
@@ -107,8 +145,6 @@ def key_summary(old: DataFrame, new: DataFrame, keys: Sequence[str], values: Seq
 
     types = {f.name: f.dataType for f in old.schema.fields}
     new_types = {f.name: f.dataType for f in new.schema.fields}
-    from snapdiff.functions.columns import common_type
-
     cast_old = old.select(*[col(c).cast(common_type(types[c], new_types[c])).alias(c) for c in [*keys, *values]])
     cast_new = new.select(*[col(c).cast(common_type(types[c], new_types[c])).alias(c) for c in [*keys, *values]])
     kcols = [f"_k{i}" for i in range(len(keys))]
@@ -220,6 +256,7 @@ __all__ = [
     "cell_label_counts",
     "control_totals",
     "duplicate_keys",
+    "key_candidates",
     "key_summary",
     "null_key_counts",
     "rows_after",

@@ -14,6 +14,7 @@ from snapdiff.operators.audit import (
     cell_label_counts,
     control_totals,
     duplicate_keys,
+    key_candidates,
     key_summary,
     null_key_counts,
     rows_after,
@@ -169,3 +170,9 @@ def export_cutoff_violations(
     late_old = rows_after(old, "updated_at", old_cutoff).select(F.lit("old").alias("side"), *cols)
     late_new = rows_after(new, "updated_at", new_cutoff).select(F.lit("new").alias("side"), *cols)
     return late_old.unionByName(late_new)
+
+
+def key_candidates_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Which columns could serve as the row key for comparing the two exports."""
+    old, new = exports(spark, tables)
+    return key_candidates(old, new, ["workspace_id", "doc_ref", "recipient", "title", "updated_at"])

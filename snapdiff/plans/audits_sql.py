@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the audits and summaries, used by the tests."""
 
+from itertools import combinations
+
 from snapdiff.plans.exports_sql import ALIGNED_EXPORTS
 
 DUPLICATE_KEYS = """
@@ -145,3 +147,23 @@ WHERE g.recipient <> c.recipient
   AND lower(regexp_replace(g.recipient, '^\\s+|\\s+$', '', 'g'))
     = lower(regexp_replace(c.recipient, '^\\s+|\\s+$', '', 'g'))
 """
+
+
+def _key_candidate(columns: tuple[str, ...]) -> str:
+    """One set of key columns counted on its own."""
+    key, complete = ", ".join(columns), " AND ".join(f"{c} IS NOT NULL" for c in columns)
+
+    def repeated(table: str) -> str:
+        return f"(SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM {table} WHERE {complete} GROUP BY {key}) WHERE n > 1)"
+
+    return f"""
+SELECT [{', '.join(f"'{c}'" for c in columns)}] AS key_columns,
+       (SELECT count(*) FROM docs_old WHERE NOT ({complete})) AS old_null_rows,
+       (SELECT count(*) FROM docs_new WHERE NOT ({complete})) AS new_null_rows,
+       {repeated('docs_old')} AS old_repeated_rows, {repeated('docs_new')} AS new_repeated_rows,
+       (SELECT count(*) FROM (SELECT {key} FROM docs_old WHERE {complete} INTERSECT SELECT {key} FROM docs_new)) AS shared_keys"""
+
+
+KEY_CANDIDATES = " UNION ALL ".join(
+    _key_candidate(columns) for size in (1, 2, 3)
+    for columns in combinations(("workspace_id", "doc_ref", "recipient", "title", "updated_at"), size))

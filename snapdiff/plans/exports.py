@@ -31,13 +31,15 @@ from snapdiff.operators.diff import (
     rows_with_differences,
     unpivot_pairs,
 )
+from snapdiff.operators.ranges import bounded_ranges
 from snapdiff.operators.reshape import label_rank, union_reports, unpivot_snapshot, with_ordinal
-from snapdiff.session import read_table, run_dir
-from snapdiff.sources.files import diff_views
-from snapdiff.sources.reports import write_single_csv
+from snapdiff.session import cut_lineage, read_table, run_dir
+from snapdiff.sources.files import diff_views, read_snapshot
+from snapdiff.sources.reports import write_csv_folder, write_single_csv
 
 KEYS = ["workspace_id", "doc_ref", "recipient"]
 VALUES = ["status", "amount", "page_count", "title"]
+RANGE_REPORT = ["range_start", "range_end", "workspace_id", "type", "key", "column_name", "old_value", "new_value"]
 
 
 def exports(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -252,3 +254,40 @@ def diff_registered_exports(spark: SparkSession, tables: str) -> DataFrame:
     return diff_views(spark, "docs_old", "docs_new", KEYS, VALUES, policy="row_key")
 
 
+def diff_by_workspace_partition(spark: SparkSession, tables: str, target: str | None = None, most: int = 10_000) -> DataFrame:
+    """The cell records of both exports, with one report per range of workspaces. A range has
+    at most ``most`` records unless a single workspace has more; very large ones are written
+    by several tasks. Returns the reports as written."""
+    old, new = exports(spark, tables)
+    aligned = align(old, new, KEYS, VALUES)
+    records = layout(diff_records(aligned, "cell"), aligned, "string", keep=["_k0"]).withColumnRenamed("_k0", "workspace_id")
+    records = cut_lineage(records)
+    counts = records.groupBy("workspace_id").agg(F.count(F.lit(1)).alias("records"))
+    placed = records.join(bounded_ranges(counts, "workspace_id", "records", most), "workspace_id")
+    piece = F.pmod(F.xxhash64("key"), 1 + F.floor(F.col("range_rows") / 1_000_000))
+    target = target or run_dir(spark, "diff_by_workspace_partition")
+    (placed.repartition("range_start", "range_end", piece).drop("range_rows")
+     .write.mode("overwrite").partitionBy("range_start", "range_end").parquet(target))
+    if placed.isEmpty():
+        return placed.select(*RANGE_REPORT)
+    back = spark.read.parquet(target)
+    return back.select(*[F.col(c).cast("bigint").alias(c) for c in RANGE_REPORT[:3]], *RANGE_REPORT[3:])
+
+
+def large_csv_diff(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Write each export as one large CSV file with one record per line, compare the two files
+    cell by cell as text, and write the differences as headed CSV. As no record spans lines,
+    many tasks share the reading of one file."""
+    folder = folder or run_dir(spark, "large_csv_diff")
+    sides = []
+    for name, export in zip(("old", "new"), exports(spark, tables)):
+        lines = export.select(*[F.translate(col(c).cast("string"), "\r\n", "  ").alias(c) for c in [*KEYS, *VALUES]])
+        write_single_csv(lines, f"{folder}/{name}", order_by=None)
+        sides.append(csv_text(spark, f"{folder}/{name}"))
+    return write_csv_folder(diff(*sides, KEYS, VALUES), f"{folder}/differences")
+
+
+def csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with one record per line, every field as text and empty ones null."""
+    records = read_snapshot(spark, path)
+    return records.select(*[F.nullif(col(c), F.lit("")).alias(c) for c in records.columns])
