@@ -1,8 +1,8 @@
 """Reading CSV files delivered as text in a table column.
 
-Each row of the input holds one whole file. A Python table function splits one
-file into records; everything else (picking columns, typing, pairing files,
-comparing) is Spark. Splitting rules:
+Spark's CSV reader works on files; here each row holds one whole file. Its records are found
+with built-in functions: cut at every quote, a text alternates between parts outside and
+inside quotes, so line ends and commas in the even parts are the ones that separate. Rules:
 
 - a leading byte-order mark is ignored;
 - a line feed ends a record unless it lies inside quotes, and a carriage return
@@ -13,117 +13,70 @@ comparing) is Spark. Splitting rules:
 - a record is bad when a quote is still open at the end of the body
   (``unterminated_quote``, only the last record can be) or when its field count
   differs from the header's (``field_count``).
-
-Quote state is a parity: a character is inside quotes when an odd number of quote
-characters precede it. The scan is a few vectorised numpy passes over the file.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
 
-BOM = "﻿"
+BOM = "\ufeff"
 UNTERMINATED = "unterminated_quote"
 FIELD_COUNT = "field_count"
 EXPORT_COLUMNS = ["workspace_id", "doc_ref", "recipient", "status", "amount", "page_count", "updated_at", "title"]
+#: Stands for a separator while a text is cut; no CSV text holds these control characters in a row.
+CUT = "\x01\x02\x01"
+
+
+def split_outside_quotes(text: Column, separator: str) -> Column:
+    """The parts of a text between the separators that lie outside quotes."""
+    parts = F.transform(F.split(text, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(separator), F.lit(CUT))).otherwise(part))
+    return F.when(F.contains(text, F.lit('"')), F.split(F.array_join(parts, '"'), CUT, -1)).otherwise(F.split(text, separator, -1))
+
+
+def unquoted(field: Column) -> Column:
+    """A field's value: null if empty, without its outer quotes if it starts with one."""
+    closed = (F.length(field) > 1) & F.endswith(field, F.lit('"'))
+    inner = F.substring(field, F.lit(2), F.length(field) - F.when(closed, 2).otherwise(1))
+    return F.when(field == "", None).when(F.startswith(field, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _fields(record: Column) -> Column:
+    return F.transform(split_outside_quotes(record, ","), unquoted)
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def _unquote(field: str) -> str | None:
-    if field == "":
-        return None
-    if field[0] != '"':
-        return field
-    inner = field[1:-1] if len(field) >= 2 and field[-1] == '"' else field[1:]
-    return inner.replace('""', '"')
-
-
-def split_csv_text(text: str) -> Iterator[tuple[int, str, list[str | None], str | None]]:
-    """Yield ``(record_no, raw, fields, problem)`` for every record of one CSV text,
-    the header first with record_no 0. ``raw`` is the record without its line end."""
-    if text.startswith(BOM):
-        text = text[1:]
-    if not text:
-        return
-    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-    is_quote = codes == 34
-    after = np.cumsum(is_quote, dtype=np.int64)
-    outside = ((after - is_quote) & 1) == 0
-    line_ends = np.flatnonzero((codes == 10) & outside)
-    commas = np.flatnonzero((codes == 44) & outside)
-    open_at_end = bool(after[-1] & 1)
-
-    starts = np.concatenate(([0], line_ends + 1))
-    ends = np.concatenate((line_ends, [len(text)]))
-    if starts[-1] >= len(text):
-        starts, ends = starts[:-1], ends[:-1]
-    lo = np.searchsorted(commas, starts)
-    hi = np.searchsorted(commas, ends)
-    header_width = None
-    last = len(starts) - 1
-    for i in range(len(starts)):
-        s, e = int(starts[i]), int(ends[i])
-        terminated = i < len(line_ends)
-        if terminated and e > s and text[e - 1] == "\r":
-            e -= 1
-        cuts = commas[lo[i]:hi[i]]
-        cuts = cuts[cuts < e]
-        bounds = [s, *(int(c) + 1 for c in cuts)]
-        stops = [*(int(c) for c in cuts), e]
-        fields = [_unquote(text[a:b]) for a, b in zip(bounds, stops)]
-        problem = None
-        if i == last and open_at_end:
-            problem = UNTERMINATED
-        elif header_width is not None and len(fields) != header_width:
-            problem = FIELD_COUNT
-        if header_width is None:
-            header_width = len(fields)
-        yield i, text[s:e], fields, problem
-
-
-@udtf(returnType="record_no: bigint, raw: string, fields: array<string>, problem: string")
-class SplitCsvRecords:
-    """One CSV text in, one row per record out, fields picked by header name.
-
-    The second argument lists the wanted column names; ``fields`` holds them in that
-    order, null where the header lacks the name. The header row is not returned.
-    """
-
-    def eval(self, body: str, names: list):
-        if body is None:
-            return
-        position: dict[str, int] | None = None
-        for record_no, raw, fields, problem in split_csv_text(body):
-            if position is None:
-                position = {}
-                for j, name in enumerate(fields):
-                    if name is not None and name not in position:
-                        position[name] = j
-                continue
-            picked = [fields[position[n]] if n in position and position[n] < len(fields) else None for n in names]
-            yield record_no, raw, picked, problem
-
-
-# Ship this module's code with the table function, so Python workers do not need
-# the package installed to run it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def csv_rows(files: DataFrame, body: str, carry: Sequence[str]) -> DataFrame:
+    """Every record of the CSV texts in column ``body``, the header included as number 0: the
+    ``carry`` columns, ``record_no``, ``raw`` (without its line end), ``fields``, the
+    ``header``'s fields and ``problem``, null for good records. Null and empty texts have none."""
+    text = F.when(F.startswith(body, F.lit(BOM)), F.substring(body, 2, 2**31 - 1)).otherwise(F.col(body))
+    texts = files.select(*carry, text.alias("_text")).where("_text != ''")
+    quotes = F.length("_text") - F.length(F.replace("_text", F.lit('"'), F.lit("")))
+    lines = texts.select(*carry, split_outside_quotes(F.col("_text"), "\n").alias("_lines"), (quotes % 2 == 1).alias("_open"))
+    lines = lines.withColumn("_ended", F.size("_lines") - 1)  # lines with a line end; the rest may be empty
+    first = F.when(F.col("_ended") > 0, _without_return(F.col("_lines")[0])).otherwise(F.col("_lines")[0])
+    records = lines.select(*carry, "_open", "_ended", _fields(first).alias("header"), F.posexplode("_lines").alias("record_no", "_line"))
+    records = records.where((F.col("record_no") < F.col("_ended")) | (F.col("_line") != ""))
+    raw = F.when(F.col("record_no") < F.col("_ended"), _without_return(F.col("_line"))).otherwise(F.col("_line"))
+    records = records.withColumn("raw", raw).withColumn("fields", _fields(F.col("raw")))
+    problem = F.when(F.col("_open") & (F.col("record_no") == F.col("_ended")), UNTERMINATED).when(
+        F.size("fields") != F.size("header"), FIELD_COUNT)
+    return records.select(*carry, F.col("record_no").cast("bigint").alias("record_no"), "raw", "fields", "header", problem.alias("problem"))
 
 
 def csv_records(files: DataFrame, body: str, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """All records of the CSV texts in column ``body``: the ``carry`` columns of the
-    file, ``record_no``, ``raw``, ``problem`` (null for good records) and one text
+    """All records of the CSV texts in column ``body`` but the headers: the ``carry`` columns of
+    the file, ``record_no``, ``raw``, ``problem`` (null for good records) and one text
     column per name in ``columns`` (null when empty or absent from the header)."""
-    names = F.array(*[F.lit(c) for c in columns])
-    split = files.select(*carry, body).lateralJoin(SplitCsvRecords(F.col(body).outer(), names))
-    return split.select(
-        *carry, "record_no", "raw", "problem", *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)]
-    )
+    named = [F.get("fields", (F.array_position("header", c) - 1).cast("int")).alias(c) for c in columns]
+    return csv_rows(files, body, carry).where("record_no > 0").select(*carry, "record_no", "raw", "problem", *named)
 
 
 def without_copies(files: DataFrame, file_id: str) -> DataFrame:

@@ -6,11 +6,12 @@ import os
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.plans import csv_exports
-from snapdiff.sources.csv_bodies import split_csv_text
+from snapdiff.sources.csv_bodies import csv_rows
 from tests import model
 from tests.conftest import data_dir
 
@@ -76,17 +77,33 @@ EDGE_TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("text", EDGE_TEXTS)
-def test_splitter_matches_reference(text):
-    got = [(n, raw, fields, problem) for n, raw, fields, problem in split_csv_text(text)]
-    assert got == reference_split(text)
+def split(spark, texts):
+    """The records of every text as the library reads them."""
+    files = spark.createDataFrame(list(enumerate(texts)), "id int, body string")
+    found = [[] for _ in texts]
+    for r in csv_rows(files, "body", ["id"]).orderBy("id", "record_no").collect():
+        found[r["id"]].append((r["record_no"], r["raw"], r["fields"], r["problem"]))
+    return found
 
 
-def test_splitter_flags():
-    rows = list(split_csv_text('a,b\n1,2,3\n4,"open'))
+def test_splitter_matches_reference(spark):
+    rng = np.random.default_rng(1)
+    texts = [*EDGE_TEXTS, *["".join(rng.choice(list('a,,""\n\r é'), rng.integers(1, 40))) for _ in range(500)]]
+    for text, got in zip(texts, split(spark, texts)):
+        assert got == reference_split(text), text
+
+
+def test_splitter_flags(spark):
+    rows = split(spark, ['a,b\n1,2,3\n4,"open'])[0]
     assert [r[3] for r in rows] == [None, "field_count", "unterminated_quote"]
 
 
+def test_no_python_reads_the_files(spark):
+    for job in (csv_exports.csv_export_parse, csv_exports.csv_export_inferred):
+        plan = job(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "UDTF" not in plan
+
+
 def _bodies(folder):
     t = pq.read_table(f"{folder}/csv_exports.parquet").to_pylist()
     seen = {}
