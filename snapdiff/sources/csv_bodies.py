@@ -44,28 +44,26 @@ def unquoted(field: Column) -> Column:
     return F.when(field == "", None).when(F.startswith(field, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _fields(record: Column) -> Column:
-    return F.transform(split_outside_quotes(record, ","), unquoted)
-
-
 def _without_return(line: Column) -> Column:
     return F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def csv_rows(files: DataFrame, body: str, carry: Sequence[str]) -> DataFrame:
     """Every record of the CSV texts in column ``body``, the header included as number 0: the
-    ``carry`` columns, ``record_no``, ``raw`` (without its line end), ``fields``, the
-    ``header``'s fields and ``problem``, null for good records. Null and empty texts have none."""
+    ``carry`` columns, ``record_no``, ``raw`` (without its line end), ``fields`` as written, the
+    values of the ``header`` and ``problem``, null for good records. Null and empty texts have
+    none."""
     text = F.when(F.startswith(body, F.lit(BOM)), F.substring(body, 2, 2**31 - 1)).otherwise(F.col(body))
     texts = files.select(*carry, text.alias("_text")).where("_text != ''")
     quotes = F.length("_text") - F.length(F.replace("_text", F.lit('"'), F.lit("")))
     lines = texts.select(*carry, split_outside_quotes(F.col("_text"), "\n").alias("_lines"), (quotes % 2 == 1).alias("_open"))
     lines = lines.withColumn("_ended", F.size("_lines") - 1)  # lines with a line end; the rest may be empty
     first = F.when(F.col("_ended") > 0, _without_return(F.col("_lines")[0])).otherwise(F.col("_lines")[0])
-    records = lines.select(*carry, "_open", "_ended", _fields(first).alias("header"), F.posexplode("_lines").alias("record_no", "_line"))
+    lines = lines.withColumn("header", F.transform(split_outside_quotes(first, ","), unquoted))  # once a file, not once a record
+    records = lines.select(*carry, "_open", "_ended", "header", F.posexplode("_lines").alias("record_no", "_line"))
     records = records.where((F.col("record_no") < F.col("_ended")) | (F.col("_line") != ""))
     raw = F.when(F.col("record_no") < F.col("_ended"), _without_return(F.col("_line"))).otherwise(F.col("_line"))
-    records = records.withColumn("raw", raw).withColumn("fields", _fields(F.col("raw")))
+    records = records.withColumn("raw", raw).withColumn("fields", split_outside_quotes(F.col("raw"), ","))
     problem = F.when(F.col("_open") & (F.col("record_no") == F.col("_ended")), UNTERMINATED).when(
         F.size("fields") != F.size("header"), FIELD_COUNT)
     return records.select(*carry, F.col("record_no").cast("bigint").alias("record_no"), "raw", "fields", "header", problem.alias("problem"))
@@ -75,8 +73,9 @@ def csv_records(files: DataFrame, body: str, columns: Sequence[str], carry: Sequ
     """All records of the CSV texts in column ``body`` but the headers: the ``carry`` columns of
     the file, ``record_no``, ``raw``, ``problem`` (null for good records) and one text
     column per name in ``columns`` (null when empty or absent from the header)."""
-    named = [F.get("fields", (F.array_position("header", c) - 1).cast("int")).alias(c) for c in columns]
-    return csv_rows(files, body, carry).where("record_no > 0").select(*carry, "record_no", "raw", "problem", *named)
+    rows = csv_rows(files, body, carry).where("record_no > 0").select(
+        *carry, "record_no", "raw", "problem", *[F.get("fields", (F.array_position("header", c) - 1).cast("int")).alias(c) for c in columns])
+    return rows.select(*carry, "record_no", "raw", "problem", *[unquoted(F.col(c)).alias(c) for c in columns])
 
 
 def without_copies(files: DataFrame, file_id: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.plans import csv_exports
-from snapdiff.sources.csv_bodies import csv_rows
+from snapdiff.sources.csv_bodies import csv_rows, unquoted
 from tests import model
 from tests.conftest import data_dir
 
@@ -81,7 +81,8 @@ def split(spark, texts):
     """The records of every text as the library reads them."""
     files = spark.createDataFrame(list(enumerate(texts)), "id int, body string")
     found = [[] for _ in texts]
-    for r in csv_rows(files, "body", ["id"]).orderBy("id", "record_no").collect():
+    rows = csv_rows(files, "body", ["id"]).withColumn("fields", F.transform("fields", unquoted))
+    for r in rows.orderBy("id", "record_no").collect():
         found[r["id"]].append((r["record_no"], r["raw"], r["fields"], r["problem"]))
     return found
 
