@@ -55,9 +55,15 @@ def _any_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A number that depends on the row alone, so that a task run again after a lost executor
+    sends every row where it went before."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def with_null_spread(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Add ``_spread``: 0 for complete keys, a spread value for keys with a null part."""
-    spread = F.when(_any_null(cols), F.pmod(F.monotonically_increasing_id(), F.lit(NULL_SPREAD))).otherwise(0)
+    spread = F.when(_any_null(cols), F.pmod(row_hash(df), F.lit(NULL_SPREAD))).otherwise(0)
     return df.withColumn("_spread", spread.cast("int"))
 
 
@@ -146,7 +152,7 @@ def detect_hot_keys(
 def _salted(df: DataFrame, cols: Sequence[str], hot_keys: DataFrame, spread: Column, copied: str) -> DataFrame:
     """``df`` with ``_salt``, and ``copied`` true for rows that every salt of their key gets."""
     marked = with_null_spread(df, cols).join(F.broadcast(hot_keys), list(cols), "left").withColumn(
-        copied, F.coalesce(~spread, F.lit(False))).withColumn("_at", F.monotonically_increasing_id())
+        copied, F.coalesce(~spread, F.lit(False))).withColumn("_at", row_hash(df))
     one = F.coalesce(F.pmod("_at", "_salts").cast("int"), F.col("_spread"))
     every = F.sequence(F.lit(0), F.col("_salts") - 1)
     salts = F.when(F.col(copied), every).otherwise(F.array(one))

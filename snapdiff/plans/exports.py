@@ -8,7 +8,9 @@ old export and a bigint in the new one, so both sides compare as bigint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.columns import col
@@ -138,17 +140,20 @@ def report_ordered(spark: SparkSession, tables: str, out_file_dir: str | None =
 def diff_prepared(spark: SparkSession, tables: str, buckets: int | None = None) -> DataFrame:
     """Both exports written once as tables bucketed and sorted on the key (under the
     shared folder), then compared under the cell and row_key policies; the joins
-    read the buckets side by side, with no shuffle and no sort. The two reports
-    are unioned and tagged by policy."""
+    read the buckets side by side, with no shuffle and no sort. Rows whose key has a null
+    part can pair with nothing; they stay out of the buckets and are reported on their own.
+    The reports are unioned and tagged by policy."""
     old, new = exports(spark, tables)
+    incomplete = reduce(Column.__or__, [col(k).isNull() for k in KEYS])
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = run_dir(spark, "diff_prepared")
     tag = base.rstrip("/").rsplit("/", 1)[-1]
-    o = bucketed_snapshot(old.select(*KEYS, *VALUES), KEYS, f"snapdiff_old_{tag}", f"{base}/old", n_buckets)
-    n = bucketed_snapshot(new.select(*KEYS, *VALUES), KEYS, f"snapdiff_new_{tag}", f"{base}/new", n_buckets)
+    o = bucketed_snapshot(old.where(~incomplete).select(*KEYS, *VALUES), KEYS, f"snapdiff_old_{tag}", f"{base}/old", n_buckets)
+    n = bucketed_snapshot(new.where(~incomplete).select(*KEYS, *VALUES), KEYS, f"snapdiff_new_{tag}", f"{base}/new", n_buckets)
     reports = [
-        diff(o, n, KEYS, VALUES, policy=p, skew_safe=False, spread_nulls=False).select(F.lit(p).alias("policy"), "*")
-        for p in ("cell", "row_key")
+        report.select(F.lit(p).alias("policy"), "*") for p in ("cell", "row_key")
+        for report in (diff(o, n, KEYS, VALUES, policy=p, skew_safe=False, spread_nulls=False),
+                       diff(old.where(incomplete), new.where(incomplete), KEYS, VALUES, policy=p, skew_safe=False))
     ]
     return union_reports(*reports)
 
