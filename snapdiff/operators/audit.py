@@ -117,6 +117,21 @@ def key_candidates(old: DataFrame, new: DataFrame, columns: Sequence[str], most:
         "key_columns", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in totals.columns if c != "_set"])
 
 
+def unequal_row_counts(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows over ``columns`` that do not occur equally often on both sides, with
+    ``old_copies`` and ``new_copies``. For tables without a key: one aggregation, no join.
+    Null equals null, NaN equals NaN and -0.0 equals 0.0."""
+    old_types, new_types = ({f.name: f.dataType for f in df.schema.fields} for df in (old, new))
+
+    def side(df: DataFrame, is_old: int) -> DataFrame:
+        return df.select(*[col(c).cast(common_type(old_types[c], new_types[c])).alias(c) for c in columns],
+                         F.lit(is_old).alias("_o"), F.lit(1 - is_old).alias("_n"))
+
+    counted = side(old, 1).unionByName(side(new, 0)).groupBy(*[col(c) for c in columns]).agg(
+        F.sum("_o").alias("old_copies"), F.sum("_n").alias("new_copies"))
+    return counted.where(F.col("old_copies") != F.col("new_copies"))
+
+
 def null_key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key column, the number of rows where it is null (zero included)."""
     agg = df.agg(*[F.count(F.when(col(k).isNull(), 1)).alias(f"_n{i}") for i, k in enumerate(keys)])
@@ -261,5 +276,6 @@ __all__ = [
     "null_key_counts",
     "rows_after",
     "schema_diff",
+    "unequal_row_counts",
     "Sides",
 ]

@@ -19,6 +19,7 @@ from snapdiff.operators.audit import (
     null_key_counts,
     rows_after,
     schema_diff,
+    unequal_row_counts,
 )
 from snapdiff.plans.exports import KEYS, VALUES, exports
 from snapdiff.session import read_table
@@ -176,3 +177,9 @@ def key_candidates_report(spark: SparkSession, tables: str) -> DataFrame:
     """Which columns could serve as the row key for comparing the two exports."""
     old, new = exports(spark, tables)
     return key_candidates(old, new, ["workspace_id", "doc_ref", "recipient", "title", "updated_at"])
+
+
+def keyless_row_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole rows that the exports do not hold equally often, over the columns both have."""
+    old, new = exports(spark, tables)
+    return unequal_row_counts(old, new, [c for c in old.columns if c in new.columns])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators.ranges import bounded_ranges
 from snapdiff.plans import audits, audits_sql, exports, exports_sql
+from snapdiff.session import read_table
 from tests.conftest import data_dir
 from tests.helpers import assert_same, duck, rows_of_duck, rows_of_spark
 
@@ -23,6 +24,22 @@ def test_key_candidates_read_each_table_once(spark):
     assert plan.count("FileScan parquet") == 2
 
 
+def test_rows_without_a_key_are_counted(spark):
+    folder = data_dir("odd")
+    columns = ("workspace_id BIGINT, doc_ref STRING, recipient STRING, status STRING, amount DECIMAL(18,2), currency STRING, tax_rate DOUBLE, "
+               "page_count BIGINT, title STRING, updated_at TIMESTAMP_NTZ, tags ARRAY<STRING>, signer STRUCT<name: STRING, email: STRING, signed_at: TIMESTAMP_NTZ>")
+    report = audits.keyless_row_diff(spark, folder)
+    assert {f.name: f.dataType for f in report.schema.fields if "copies" not in f.name} == {
+        f.name: f.dataType for f in spark.createDataFrame([], columns).schema.fields}
+    counts = {name: Counter(repr([x + 0.0 if isinstance(x, float) else x for x in r]) for r in read_table(spark, folder, name).select(*report.columns[:-2]).collect())
+              for name in ("docs_old", "docs_new")}
+    expected = {r: (counts["docs_old"][r], counts["docs_new"][r]) for r in counts["docs_old"] | counts["docs_new"]
+                if counts["docs_old"][r] != counts["docs_new"][r]}
+    rows = report.collect()
+    assert len(rows) == len(expected)
+    assert {repr([x + 0.0 if isinstance(x, float) else x for x in r[:-2]]): tuple(r[-2:]) for r in rows} == expected
+
+
 def test_ranges_hold_both_size_laws(spark):
     rng = np.random.default_rng(8)
     for sizes in (rng.integers(1, 900, 400), np.append(rng.integers(1, 30, 100), 50_000), rng.permutation([499, 500, 501, 999, 1000, 1001, 1] * 9), [3], []):
