@@ -20,3 +20,11 @@ def sent_if_small(table: DataFrame, most: int = 10_000) -> DataFrame:
     """``table`` for a join by a key that may be very common on the other side: sent to every
     task if it has at most ``most`` rows, else joined as Spark sees fit."""
     return F.broadcast(table) if table.limit(most + 1).count() <= most else table
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it as long as ``table`` has such a column."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
