@@ -18,7 +18,6 @@ import os
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -154,16 +153,14 @@ def token_names(definition: str) -> np.ndarray:
     return table
 
 
-@cache
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
-
-
-def _with_column(df: DataFrame, name: str, kind: T.DataType, source: str, compute: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``df`` with column ``name`` computed from ``source``, ``TEXTS`` rows at a time."""
+def _with_column(df: DataFrame, name: str, kind: T.DataType, source: str,
+                 prepare: Callable[[], Callable[[pa.Array], pa.Array]]) -> DataFrame:
+    """``df`` with column ``name`` computed from ``source``, ``TEXTS`` rows at a time.
+    ``prepare`` gives each task the function that does it."""
     df = df.drop(name)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = prepare()
         for batch in batches:
             at = batch.schema.get_field_index(source)
             for start in range(0, batch.num_rows, TEXTS):
@@ -179,12 +176,17 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_c
     Another column named like ``ids_col`` is replaced; the others stay as they are."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def ids(texts: pa.Array) -> pa.Array:
-        encoded = _encoder(shared.value).encode(texts.to_pylist())
-        ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded), pa.int32()))
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoder = WordEncoder(shared.value)
+
+        def ids(texts: pa.Array) -> pa.Array:
+            encoded = encoder.encode(texts.to_pylist())
+            ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded), pa.int32()))
+
+        return ids
 
-    return _with_column(docs, ids_col, T.ArrayType(T.IntegerType()), text_col, ids)
+    return _with_column(docs, ids_col, T.ArrayType(T.IntegerType()), text_col, prepare)
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -197,7 +199,7 @@ def decode_tokens(tokens: DataFrame, vocabulary: str, ids_col: str = "token_ids"
         return pa.array([" ".join(shared.value[ids.values.to_numpy()]) if ids.is_valid and len(ids) else "" for ids in arrays],
                         pa.string())
 
-    return _with_column(tokens, text_col, T.StringType(), ids_col, text)
+    return _with_column(tokens, text_col, T.StringType(), ids_col, lambda: text)
 
 
 def load_vocabulary(folder: str | None = None) -> str:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdiff.llm.storage import stored
+from snapdiff.llm.storage import free_name, stored
 from snapdiff.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -77,7 +77,17 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     The words of a source may end within a document: at most one document of a source is taken in part. Null is a source of its own;
     documents without words are taken with 0 words. Null and repeated ids are rows like
     others. The same rows and seed give the same mix, in any order and partitioning."""
-    place = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+    return _shares(docs, id_col, text_col, source_col, seed).drop("place").withColumnRenamed("id", id_col)
+
+
+def _place(id_col: str, text_col: str, seed: int) -> Column:
+    """Where a document stands in the seeded order of its source."""
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+
+
+def _shares(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    """The mix with ``place``, the document's place in the seeded order."""
+    place = _place(id_col, text_col, seed)
     rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                               F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                               place.alias("place"), F.shiftrightunsigned(place, 54).alias("range")))
@@ -97,7 +107,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     ahead = F.col("start") + F.col("ahead")
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - ahead))
     copies = F.col("rounds") + F.when((part * 2 >= F.col("size")) & (ahead < F.col("rest")), 1).otherwise(0)
-    return rows.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
+    return rows.select("id", "place", "source", "size", "source_size", "target",
                        (F.col("rounds") * F.col("size") + part).alias("taken"), copies.cast("int").alias("copies"))
 
 
@@ -109,12 +119,22 @@ def _with(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    source_col: str = "source") -> DataFrame:
-    """``docs`` as the mix takes them: whole documents, each as often as it is due."""
-    due = mix(docs, id_col, text_col, source_col).select(F.col(id_col).alias("_due_id"), F.col("copies").alias("_copies"))
-    due = due.groupBy("_due_id").agg(F.max("_copies").alias("_copies")).where("_copies > 0")
-    return (docs.join(due, docs[id_col].eqNullSafe(due["_due_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+                    source_col: str = "source", seed: int = SEED) -> DataFrame:
+    """``docs`` as the mix takes them: whole documents, each as often as it is due.
+
+    Rows equal in id, text and source are due together; their copies are dealt out evenly
+    among them."""
+    place, source, total, rows, turn = (free_name(docs, c) for c in ("place", "from", "total", "rows", "turn"))
+    due = _shares(docs, id_col, text_col, source_col, seed).groupBy("place", "source").agg(
+        F.sum("copies").alias(total), F.count("*").alias(rows)).where(F.col(total) > 0)
+    due = due.withColumnsRenamed({"place": place, "source": source})
+    placed = docs.withColumn(place, _place(id_col, text_col, seed)).join(
+        due.withColumnRenamed(source, f"{source}_due").withColumnRenamed(place, f"{place}_due"),
+        (F.col(place) == F.col(f"{place}_due")) & F.col(source_col).eqNullSafe(F.col(f"{source}_due")))
+    equal = Window.partitionBy(place, source_col).orderBy(id_col)
+    placed = placed.withColumn(turn, F.row_number().over(equal))
+    copies = F.floor((F.col(total) + F.col(rows) - F.col(turn)) / F.col(rows)).cast("int")
+    return placed.withColumn(turn, F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

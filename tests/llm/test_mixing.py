@@ -21,3 +21,15 @@ def test_quotas_are_those_of_the_highest_quotients(spark):
     quotients = sorted(((-t / (2 * k + 1), s) for s, t in targets for k in range(20) if t), key=lambda q: q)[:20]
     rows = mixing.word_quotas(spark.createDataFrame(targets, "source string, target double"), 20).select("source", F.col("quota")).collect()
     assert dict(map(tuple, rows)) == {s: sum(q[1] == s for q in quotients) for s, _ in targets}
+
+
+def test_documents_are_taken_as_often_as_the_mix_says(spark):
+    """Also where ids are null or repeat, with the same text or another."""
+    rows = [(None if k % 3 == 0 else k % 7, f"word {k % 5} " * (1 + k % 4), "abc"[k % 3] if k % 11 else None, k) for k in range(90)]
+    docs = spark.createDataFrame(rows + rows[:9], "doc_id long, text string, source string, place int")
+    due = mixing.mix(docs).groupBy("doc_id", "source", "size").agg(F.sum("copies").alias("n")).where("n > 0").collect()
+    taken = mixing.mixed_documents(docs)
+    assert taken.columns == docs.columns
+    sizes = taken.withColumn("size", F.regexp_count("text", F.lit(mixing.WORD)).cast("long"))
+    found = sizes.groupBy("doc_id", "source", "size").agg(F.count("*").alias("n")).collect()
+    assert sorted(map(str, found)) == sorted(map(str, due))
