@@ -99,7 +99,7 @@ def entities(mentions: DataFrame) -> DataFrame:
     particles of names."""
     whole = F.coalesce("owner", "mention")
     kinds = reduce(lambda c, k: c.when(whole.rlike(f"^(?:{PATTERNS[k]})$"), k), list(PATTERNS)[1:],
-                   F.when(whole.contains("@"), "email"))
+                   F.when(whole.rlike("^[^=]+@"), "email"))  # a secret may hold an @ behind its name
     mentions = mentions.withColumn("kind", kinds).withColumn(
         "prefix", F.when(F.col("owner").isNull(), F.regexp_extract("mention", PREFIX, 0)).otherwise(""))
     rest = F.substr("mention", F.length("prefix") + 1)

@@ -38,3 +38,11 @@ def test_phone_numbers_of_several_countries(spark):
         code = old[:3] if old[0] == "+" else old[:2] if old[0] == "0" else ""
         assert text.startswith(f"call {code}")
     assert new[len(numbers):] == [f"call {n} now" for n in others]
+
+
+def test_secrets_with_an_at_sign_stay_secrets(spark):
+    texts = ["password=P@ss1", "password=p@ss1", "token=bob@x.org", "bob@x.org"]
+    new = replaced(spark, texts)
+    assert len(set(new)) == len(texts) and not set(new) & set(texts)
+    assert [t.split("=")[0] for t in new[:3]] == ["password", "password", "token"]
+    assert not any(t.endswith(".example") for t in new[:3]) and new[3].endswith(".example")
