@@ -80,10 +80,11 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _compact(c: Column) -> Column:
-    """A value that is equal exactly where ``c`` is, and short: long texts become digests, which
-    are longer than any text left as it is."""
-    return F.when(F.octet_length(c) > 64, F.concat(F.lit("sha-256:"), F.sha2(c, 256))).otherwise(c)
+def _digest(c: Column, kind: T.DataType) -> list[Column]:
+    """Two independent 64-bit hashes of a value. Nested values are hashed as JSON, in which
+    the place of a null counts."""
+    value = F.to_json(F.struct(c), {"ignoreNullFields": "false"}) if isinstance(kind, (T.ArrayType, T.StructType)) else c
+    return [F.xxhash64(F.lit(seed), value) for seed in (1, 2)]
 
 
 def key_candidates(old: DataFrame, new: DataFrame, columns: Sequence[str], most: int = 3) -> DataFrame:
@@ -91,28 +92,40 @@ def key_candidates(old: DataFrame, new: DataFrame, columns: Sequence[str], most:
 
     One row per set (``key_columns``): on each side the rows with a null in the key and those
     whose complete key is also on another row, and the distinct complete keys found on both
-    sides. Both tables are read once; all sets are counted together as grouping sets."""
+    sides. Both tables are read once. A row is shuffled once for each column, by its value
+    there, and the sets that end with this column are counted where it arrives. Values travel
+    as digests of 128 bits, however long they are; a null is spread, as it is only counted."""
     old_types, new_types = ({f.name: f.dataType for f in df.schema.fields} for df in (old, new))
-    types = {c: common_type(old_types[c], new_types[c]) for c in columns}
+    types = [common_type(old_types[c], new_types[c]) for c in columns]
+    sets = [s for size in range(1, most + 1) for s in combinations(range(len(columns)), size)]
+    places = range(len(columns))
 
     def side(df: DataFrame, is_old: int) -> DataFrame:
-        keys = [col(c).cast(t) for c, t in types.items()]
-        keys = [_compact(k) if isinstance(t, T.StringType) else k for k, t in zip(keys, types.values())]
-        return df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], F.lit(is_old).alias("_o"), F.lit(1 - is_old).alias("_n"))
-
-    sets = [s for size in range(1, most + 1) for s in combinations(range(len(columns)), size)]
-    bits = [1 << (len(columns) - 1 - i) for i in range(len(columns))]  # set where a column is not in the key
-    counted = side(old, 1).unionByName(side(new, 0)).groupingSets(
-        [[F.col(f"_k{i}") for i in s] for s in sets], *[F.col(f"_k{i}") for i in range(len(columns))]).agg(
-        F.grouping_id().alias("_set"), F.sum("_o").alias("_o"), F.sum("_n").alias("_n"))
-    no_null = reduce(lambda a, b: a & b, [(F.col("_set").bitwiseAND(bit) != 0) | F.col(f"_k{i}").isNotNull() for i, bit in enumerate(bits)])
+        digests = [F.when(col(c).isNotNull(), d).alias(f"{n}{i}") for i, (c, t) in enumerate(zip(columns, types))
+                   for n, d in zip("xy", _digest(col(c).cast(t), t))]
+        return df.select(*digests, F.lit(is_old).alias("_o"), F.lit(1 - is_old).alias("_n"))
+
+    def sent(last: int) -> Column:
+        spread = F.xxhash64(*[f"x{i}" for i in places])
+        return F.struct(F.lit(last).alias("_last"), F.coalesce(f"x{last}", spread).alias("_to"), *[
+            (F.col(f"{n}{i}") if i <= last else F.lit(None).cast("long")).alias(f"{n}{i}") for i in places for n in "xy"])
+
+    def key(number: int, chosen: Sequence[int]) -> Column:
+        complete = reduce(lambda a, b: a & b, [F.col(f"x{i}").isNotNull() for i in chosen])
+        return F.struct(F.lit(number).alias("_set"), *[
+            F.when(complete, F.xxhash64(*[f"{n}{i}" for i in chosen])).alias(f"_{n}") for n in "xy"])
+
+    rows = side(old, 1).unionByName(side(new, 0)).select(F.inline(F.array(*[sent(i) for i in places])), "_o", "_n").repartition("_to")
+    ending = F.coalesce(*[F.when(F.col("_last") == i, F.array(*[key(k, s) for k, s in enumerate(sets) if s[-1] == i])) for i in places])
+    keys = rows.select("_to", F.inline(ending), "_o", "_n")
+    counted = keys.groupBy("_to", "_set", "_x", "_y").agg(F.sum("_o").alias("_o"), F.sum("_n").alias("_n"))
+    no_null = F.col("_x").isNotNull()
     totals = counted.groupBy("_set").agg(*[
         F.sum(F.when(where, n)).alias(name) for name, where, n in (
             ("old_null_rows", ~no_null, F.col("_o")), ("new_null_rows", ~no_null, F.col("_n")),
             ("old_repeated_rows", no_null & (F.col("_o") > 1), F.col("_o")), ("new_repeated_rows", no_null & (F.col("_n") > 1), F.col("_n")),
             ("shared_keys", no_null & (F.col("_o") > 0) & (F.col("_n") > 0), F.lit(1)))])
-    names = old.sparkSession.createDataFrame(
-        [(sum(bits) - sum(bits[i] for i in s), [columns[i] for i in s]) for s in sets], "_set long, key_columns array<string>")
+    names = old.sparkSession.createDataFrame([(k, [columns[i] for i in s]) for k, s in enumerate(sets)], "_set int, key_columns array<string>")
     return names.join(totals, "_set", "left").select(
         "key_columns", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in totals.columns if c != "_set"])
 

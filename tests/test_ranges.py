@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from snapdiff.operators.audit import key_candidates
 from snapdiff.operators.ranges import bounded_ranges
 from snapdiff.plans import audits, audits_sql, exports, exports_sql
 from snapdiff.session import read_table
@@ -24,6 +25,27 @@ def test_key_candidates_read_each_table_once(spark):
     assert plan.count("FileScan parquet") == 2
 
 
+def test_key_candidates_shuffle_a_row_once_for_each_column(spark):
+    rows = spark.range(1000).selectExpr("id AS a", "id + 1 AS b", "array(id, null) AS c", "string(id) AS d", "if(id < 10, null, id) AS e")
+    report = key_candidates(rows, rows.selectExpr("a", "b", "array(null, a) AS c", "d", "e"), list("abcde"))
+    plan = report._jdf.queryExecution()
+    plan.toRdd().count()
+    assert 0 < shuffled_records(plan.executedPlan()) <= 2000 * 5 + 1000
+    found = {",".join(r["key_columns"]): r[1:] for r in report.collect()}
+    assert (found["a,b"], found["a,c"], found["d,e"]) == ((0, 0, 0, 0, 1000), (0, 0, 0, 0, 0), (10, 10, 0, 0, 990))
+
+
+def shuffled_records(node):
+    """Records written by all shuffles below a node of an executed plan."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_records(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_records(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_records(node.children().apply(k)) for k in range(node.children().size()))
+
+
 def test_rows_without_a_key_are_counted(spark):
     folder = data_dir("odd")
     columns = ("workspace_id BIGINT, doc_ref STRING, recipient STRING, status STRING, amount DECIMAL(18,2), currency STRING, tax_rate DOUBLE, "
