@@ -12,13 +12,14 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdiff.functions.rules import POLICIES
-from snapdiff.operators.align import Aligned, align
+from snapdiff.operators.align import Aligned, align, with_values
 from snapdiff.operators.diff import KEY_FORMATS, diff_records, layout
 from snapdiff.plans.csv_exports import batch_sides
 from snapdiff.plans.exports import exports
@@ -91,9 +92,10 @@ def requested_alignment(spark: SparkSession, tables: str, spec) -> Aligned:
     return align(old, new, keys, values, by=["batch_id"], skew_safe=False)
 
 
-def requested_report(spark: SparkSession, tables: str, spec) -> DataFrame:
-    """The report one valid request asks for."""
-    aligned = requested_alignment(spark, tables, spec)
+def requested_report(spark: SparkSession, tables: str, spec, shared: Aligned | None = None) -> DataFrame:
+    """The report one valid request asks for, from an alignment that holds its columns or
+    from one of its own."""
+    aligned = with_values(shared, spec["value_columns"]) if shared else requested_alignment(spark, tables, spec)
     records = diff_records(aligned, spec["policy"], typed=spec["key_format"] == "columns")
     return layout(records, aligned, spec["key_format"])
 
@@ -118,7 +120,7 @@ def spec_runner(
     not stop the others.
 
     Requests are a small control table, so they are read to the Spark driver. Valid
-    requests that compare the same columns of the same pair share one alignment;
+    requests that compare the same pair on the same keys share one alignment;
     the groups run as Spark jobs, ``parallel_jobs`` at a time (Spark schedules jobs
     from separate threads concurrently); the data itself never leaves the cluster.
     """
@@ -140,44 +142,32 @@ def spec_runner(
     return spark.createDataFrame([outcomes[r["spec_id"]] for r in requests], RUN_SCHEMA)
 
 
-def _run_request(spark: SparkSession, tables: str, target: str, spec) -> tuple:
-    """Run one request on its own and write its result."""
+def _run_request(spark: SparkSession, tables: str, target: str, spec, shared: Aligned | None = None) -> tuple:
+    """Run one request and write its result."""
     try:
-        requested_report(spark, tables, spec).write.mode("overwrite").parquet(target)
+        requested_report(spark, tables, spec, shared).write.mode("overwrite").parquet(target)
         return (spec["spec_id"], "ok", None, spark.read.parquet(target).count())
     except Exception as err:
         return (spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}", None)
 
 
 def _shared_work(spec) -> tuple:
-    """Requests with equal pair, columns and key format share one alignment."""
-    return (spec["pair_name"], tuple(spec["key_columns"]), tuple(spec["value_columns"]), spec["key_format"])
+    """Requests with equal pair and keys share one alignment."""
+    return (spec["pair_name"], tuple(spec["key_columns"]))
 
 
 def _run_group(spark: SparkSession, tables: str, out_root: str, folders: dict[int, str], specs: list) -> list[tuple]:
-    """Run requests that differ only in policy: one alignment, all their policies in
-    one generator pass, staged once by policy; each request then writes its part."""
+    """Run requests that compare on the same keys: one alignment of all their value columns,
+    written once, from which each request takes its own columns. If that fails, perhaps for
+    the columns of one request, each runs on its own."""
     if len(specs) == 1:
         return [_run_request(spark, tables, folders[specs[0]["spec_id"]], specs[0])]
+    values = list(dict.fromkeys(c for s in specs for c in s["value_columns"]))
     try:
-        aligned = requested_alignment(spark, tables, specs[0])
-        fmt = specs[0]["key_format"]
-        policies = sorted({s["policy"] for s in specs})
-        if len(policies) == 1:
-            staged = diff_records(aligned, policies[0], typed=fmt == "columns").withColumn("policy", F.lit(policies[0]))
-        else:
-            staged = diff_records(aligned, policies, typed=fmt == "columns")
+        aligned = requested_alignment(spark, tables, {**specs[0].asDict(), "value_columns": values})
         staging = posixpath.join(out_root, "_staging", uuid.uuid4().hex)
-        staged.write.partitionBy("policy").parquet(staging)
-    except Exception as err:
-        return [(s["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}", None) for s in specs]
-    results = []
-    for spec in specs:
-        try:
-            part = spark.read.parquet(staging).where(F.col("policy") == spec["policy"]).drop("policy")
-            target = folders[spec["spec_id"]]
-            layout(part, aligned, fmt).write.mode("overwrite").parquet(target)
-            results.append((spec["spec_id"], "ok", None, spark.read.parquet(target).count()))
-        except Exception as err:
-            results.append((spec["spec_id"], "rejected", f"failed: {type(err).__name__}: {err}", None))
-    return results
+        aligned.df.write.parquet(staging)
+        aligned = replace(aligned, df=spark.read.schema(aligned.df.schema).parquet(staging))
+    except Exception:
+        aligned = None
+    return [_run_request(spark, tables, folders[s["spec_id"]], s, aligned) for s in specs]

@@ -48,3 +48,11 @@ def test_result_names_stay_under_the_root_and_apart():
     folders = specs.result_folders([{"spec_id": k, "result_name": n} for k, n in enumerate(names)], "/root-of-test")
     assert folders == {0: "/root-of-test/a/b", 1: "/root-of-test/%2F/etc", 2: "/root-of-test/%2E%2E/up",
                        3: "/root-of-test/same/spec_id=3", 4: "/root-of-test/same/spec_id=4"}
+
+
+def test_requests_on_the_same_keys_share_one_alignment(spark, scratch_dir, monkeypatch):
+    aligned, plain = [], specs.align
+    monkeypatch.setattr(specs, "align", lambda old, new, keys, values, **how: (
+        aligned.append((*keys, *how.get("by", ()))) or plain(old, new, keys, values, **how)))
+    assert specs.spec_runner(spark, data_dir("sf0.001"), scratch_dir).where("status = 'ok'").count() > len(aligned)
+    assert len(aligned) == len(set(aligned))
