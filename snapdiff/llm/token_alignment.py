@@ -27,6 +27,7 @@ from itertools import accumulate, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -259,9 +260,11 @@ def link_strength(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     that hold it linked; ``count_sum`` adds up these counts over the document's links, and
     ``n_best`` counts the links whose pair is the most common one of its A id, ties included.
 
-    Documents are aligned in chunks. A chunk keeps its distinct pairs once; the counts are
-    summed over chunks, and each chunk gets back those of its own pairs. So a pair that all
-    documents share costs a row for each chunk, not for each document.
+    Documents are aligned in chunks. A chunk keeps its distinct pairs once, each with the first
+    document that holds it; the counts are summed over chunks, and each chunk gets back those
+    of its own pairs. So a pair that all documents share costs a row for each chunk, not for
+    each document. No row holds more than one document, and a task gets the counts of one
+    chunk at a time, so memory does not grow with the corpus.
     """
     a_model, b_model = shared_models(docs.sparkSession, tokenizer_dir)
     kind = docs.schema[id_col].dataType
@@ -273,19 +276,25 @@ def link_strength(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for number, (ids, texts) in enumerate(chunks(batches)):
             found, n = align(encoder, texts), len(texts)
             owner, codes, links = linked_pairs(found, len(encoder.b_bytes))
-            pairs, held, holders = np.unique(codes, return_inverse=True, return_counts=True)
+            pairs, first, held, holders = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(first)
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
             a_size, b_size = found.a_stop - found.a_start, found.b_stop - found.b_start
             counts = [np.bincount(found.doc, w, n).astype(np.int64) for w in (a_size, b_size, None, a_size * b_size)]
             digests = [hashlib.sha256(s.encode()).hexdigest() if s else "" for s in spelled_groups(found, n)]
-            values = [[(task << 32) + number], [ids], *[[c] for c in counts], [digests], [np.bincount(owner, minlength=n)],
-                      [held], [links], [pairs], [holders]]
-            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, layout)], schema=layout)
-
-    long, text = pa.list_(pa.int64()), pa.list_(pa.string())
-    layout = pa.schema([("chunk", pa.int64()), ("ids", pa.list_(arrow_id)), *[(c, long) for c in numbers], ("digests", text),
-                        ("n_pairs", long), ("held", pa.list_(pa.int32())), ("links", long), ("pairs", long), ("holders", long)])
-    schema = f"chunk long, ids array<{kind.simpleString()}>, " + ", ".join(f"{c} array<long>" for c in numbers) + (
-        ", digests array<string>, n_pairs array<long>, held array<int>, links array<long>, pairs array<long>, holders array<long>")
+            own, new = (np.concatenate([[0], np.cumsum(np.bincount(d, minlength=n))]) for d in (owner, owner[first]))
+            values = [np.full(n, (task << 32) + number), ids, *counts, digests, new[:-1]]
+            columns = [pa.array(v, f.type) for v, f in zip(values, layout)]
+            for name, stops, v in (("held", own, place[held]), ("links", own, links), ("pairs", new, pairs[order]), ("holders", new, holders[order])):
+                columns.append(pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(v, layout.field(name).type.value_type)))
+            yield pa.RecordBatch.from_arrays(columns, schema=layout)
+
+    long = pa.int64()
+    layout = pa.schema([("chunk", long), ("id", arrow_id), *[(c, long) for c in numbers], ("digest", pa.string()), ("first", long),
+                        ("held", pa.list_(pa.int32())), *[(c, pa.list_(long)) for c in ("links", "pairs", "holders")]])
+    schema = f"chunk long, id {kind.simpleString()}, " + ", ".join(f"{c} long" for c in numbers) + (
+        ", digest string, first long, held array<int>, links array<long>, pairs array<long>, holders array<long>")
     table = stored(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(summaries, schema))
 
     counted = table.select(F.inline(F.arrays_zip("pairs", "holders"))).groupBy("pairs").agg(F.sum("holders").alias("n"))
@@ -293,32 +302,21 @@ def link_strength(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     counted = stored(counted.withColumn("a", F.expr(f"pairs div {b_size}")))
     best = counted.groupBy("a").agg(F.max("n").alias("most"))
     known = counted.join(best, "a").select("pairs", "n", (F.col("n") == F.col("most")).alias("best"))
-    places = table.select("chunk", F.posexplode("pairs").alias("place", "pairs"))
-    back = places.join(known, "pairs").groupBy("chunk").agg(F.collect_list(F.struct("place", "n", "best")).alias("known"))
-    back = back.select("chunk", *[F.col(f"known.{c}").alias(c) for c in ("place", "n", "best")])
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
-            column = {name: row.column(name)[0].values for name in row.schema.names if name != "chunk"}
-            n_pairs, held, links = (column[c].to_numpy() for c in ("n_pairs", "held", "links"))
-            n, best = np.zeros((2, len(held) and held.max() + 1), np.int64)
-            if len(held):
-                place = column["place"].to_numpy()
-                n[place], best[place] = column["n"].to_numpy(), column["best"].to_numpy(zero_copy_only=False)
-            stops = np.cumsum(n_pairs)
-            per_doc = []
-            for value in (best, n):
-                total = np.concatenate([[0], np.cumsum(value[held] * links)])
-                per_doc.append(pa.array(total[stops] - total[stops - n_pairs]))
-            yield pa.RecordBatch.from_arrays([column["ids"], *[column[c] for c in numbers], *per_doc, column["digests"]], names)
+    places = table.select("chunk", "first", F.posexplode("pairs").alias("place", "pairs"))
+    back = places.join(known, "pairs").select(F.col("chunk").alias("of"), (F.col("first") + F.col("place")).alias("place"), "n", "best")
+
+    def sums(chunk: pa.Table, counted: pa.Table) -> pa.Table:
+        n, best = np.zeros((2, counted.num_rows), np.int64)
+        place = counted["place"].to_numpy()
+        n[place], best[place] = counted["n"].to_numpy(), counted["best"].to_numpy()
+        held, links = (np.concatenate([part.flatten().to_numpy() for part in chunk[c].chunks]) for c in ("held", "links"))
+        stops = np.concatenate([[0], np.cumsum(pc.list_value_length(chunk["held"]).to_numpy())])
+        totals = [np.concatenate([[0], np.cumsum(value[held] * links)])[stops] for value in (best, n)]
+        return pa.table([chunk["id"], *[chunk[c] for c in numbers], *map(np.diff, totals), chunk["digest"]], names)
 
     names = ["doc_id", *numbers, "n_best", "count_sum", "groups_sha256"]
     result = f"doc_id {kind.simpleString()}, " + ", ".join(f"{c} long" for c in names[1:-1]) + ", groups_sha256 string"
-    none = F.array().cast("array<long>")
-    joined = table.drop("pairs", "holders").join(back, "chunk", "left").withColumns(
-        {"place": F.coalesce(F.col("place").cast("array<long>"), none), "n": F.coalesce("n", none)})
-    joined = joined.withColumn("best", F.coalesce("best", F.array().cast("array<boolean>")))
-    return joined.mapInArrow(sums, result)
+    return table.drop("pairs", "holders").groupBy("chunk").cogroup(back.groupBy("of")).applyInArrow(sums, result)
 
 
 def len_pieces(model: bytes) -> int:

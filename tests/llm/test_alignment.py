@@ -74,3 +74,13 @@ def test_alignment_without_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.link_strength(docs).count() == alignment.aligned_tokens(docs).count() == 0
     assert alignment.link_strength(spark.createDataFrame([(None, None)], "doc_id long, text string")).first()["n_links"] == 0
+
+
+def test_no_stored_row_holds_more_than_a_document(spark, monkeypatch):
+    """Rows that grow with the number of documents would fill the memory of a task."""
+    kept = []
+    monkeypatch.setattr(alignment, "stored", lambda table, keep=alignment.stored: kept.append(keep(table)) or kept[-1])
+    docs = spark.createDataFrame([(k, f"text {k} of many") for k in range(300)], "doc_id long, text string").repartition(2)
+    assert alignment.link_strength(docs).count() == 300
+    assert kept[0].count() == 300
+    assert "collect_list" not in alignment.link_strength(docs)._jdf.queryExecution().toString()
