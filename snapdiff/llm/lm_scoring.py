@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.llm.storage import sent_if_small
 from snapdiff.session import read_table
 
 ORDER = 4
@@ -30,6 +31,8 @@ CELL_BITS = 19
 BACKOFF = 4.0
 #: Characters handled at once.
 PIECE = 4_000_000
+#: Ids of up to so many target documents are sent to every task, so that texts stay where they are.
+MOST_SENT = 1_000_000
 
 
 def _sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,7 +118,8 @@ def score_documents(docs: DataFrame, in_target: DataFrame, id_col: str = "doc_id
     a null id is in no target. Other columns are ignored, whatever their names."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = in_target.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("chosen", F.lit(True))
-    models = matched_models(count_sequences(rows.join(chosen, "id", "left"), "text", "chosen"))
+    marked = rows.join(sent_if_small(chosen, MOST_SENT), "id", "left")
+    models = matched_models(count_sequences(marked, "text", "chosen"))
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("background double, target double")

@@ -165,3 +165,17 @@ def test_digests_of_documents(spark, tmp_path):
     rows = {r["doc_id"]: r for r in bpe.token_digests(spark, str(tmp_path)).collect()}
     assert rows[1]["n_tokens"] == 0 and rows[1]["ids_sha256"] == rows[1]["decoded_sha256"] == hashlib.sha256(b"").hexdigest()
     assert rows[0]["decoded_sha256"] == hashlib.sha256(b"a</w> cat</w>").hexdigest()
+
+
+def test_texts_stay_where_they_are_when_few_documents_are_targets(spark, monkeypatch):
+    marked, count = [], lm_scoring.count_sequences
+    monkeypatch.setattr(lm_scoring, "count_sequences", lambda docs, *rest: marked.append(docs) or count(docs, *rest))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        docs = table(spark, ["one text", "another text", None])
+        assert lm_scoring.score_documents(docs, docs.limit(1)).count() == 3
+        plan = marked[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
