@@ -151,6 +151,19 @@ def test_toxicity_is_learned(spark):
     assert len(text_cnn.train(["a"], np.array([1]), 1.0).scores([None, ""])) == 2
 
 
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    """Made-up texts, more than one task learns from."""
+    monkeypatch.setattr(toxicity, "TEXTS_PER_TASK", 2000)
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('the cat sat on a mat ', id % 90, if(id % 3 = 0, ' beastly', '')) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+    model = toxicity.fit(docs, labels)
+    assert model.texts == toxicity.labelled_texts(docs, labels, "doc_id", "text", "toxic").where("weighs").count() > 5000
+    assert model.seen[text_cnn.word_rows("cat")[0]] == model.texts
+    wrong = docs.where((toxicity.toxicity(model, F.col("text"), docs) >= 0.5) != (F.col("doc_id") % 3 == 0))
+    assert wrong.count() == 0
+    assert (toxicity.fit(docs, labels).embeddings == model.embeddings).all()
+
+
 def test_empty_tables(spark):
     docs, vocabulary = table(spark, []), bpe.load_vocabulary()
     none = spark.createDataFrame([], "doc_id long")
